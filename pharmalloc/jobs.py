@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharmalloc.operators import allocation as alloc
-from pharmalloc.operators import summaries
+from pharmalloc.operators import analytics, calibration, quality, runs, summaries
 from pharmalloc.operators.uncertainty import uncertainty_bands as _bands
 from pharmalloc.plans import estimation
 from pharmalloc.schemas import SPECS
 from pharmalloc.session import run_folder
 from pharmalloc.sinks.tables import KeyedStore
+from pharmalloc.sources import catalog as catalog_ops
+from pharmalloc.sources import landing
 from pharmalloc.sources.staged import StagedData
 
 ALLOCATION_COLUMNS = ["country_id", "quarter", "category_id", "drug_id", "rank", "share", "estimate"]
@@ -195,3 +197,249 @@ def upsert_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_sales_our_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current own-company sales, stored partitioned by quarter."""
     return _upsert_job(spark, data_dir, "sales_our_company")
+
+
+# --- market analytics -------------------------------------------------------
+
+
+
+def company_estimated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated sales per company, country and quarter, with its country share."""
+    d = StagedData(spark, data_dir)
+    return analytics.company_estimated_sales(_allocation(d, True), d.current("drugs"), d.current("companies"))
+
+
+def company_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's share of each market."""
+    d = StagedData(spark, data_dir)
+    return analytics.company_category_share(_allocation(d, True), d.current("drugs"))
+
+
+def top_drugs_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling drugs (by estimate) per country and quarter."""
+    d = StagedData(spark, data_dir)
+    return analytics.top_drugs_per_country(_allocation(d, True), d.current("drugs"))
+
+
+def top_companies_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best-selling companies (by estimate) per country and quarter."""
+    return analytics.top_companies_per_country(company_estimated_sales(spark, data_dir))
+
+
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Herfindahl index, top share and effective number of drugs per market."""
+    return analytics.market_concentration(_allocation(StagedData(spark, data_dir), True))
+
+
+def drug_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ranking with the drug's previous ranked quarter in the country."""
+    return analytics.drug_rank_history(StagedData(spark, data_dir).current("drug_rankings"))
+
+
+def market_entries_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drugs entering or leaving a market's ranking between consecutive quarters."""
+    return analytics.market_entries_exits(StagedData(spark, data_dir).current("drug_rankings"))
+
+
+def category_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter-over-quarter and year-over-year growth of every market's revenue."""
+    return analytics.category_revenue_growth(StagedData(spark, data_dir).current("category_sales"))
+
+
+def approx_distinct_ranked_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct ranked drugs per country and quarter over all staged rankings."""
+    return analytics.approx_distinct_ranked_drugs(StagedData(spark, data_dir).staged("drug_rankings"))
+
+
+def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of market revenue per category."""
+    return analytics.approx_revenue_quantiles(StagedData(spark, data_dir).current("category_sales"))
+
+
+# --- own-company comparisons and calibration -----------------------------------
+
+
+def _own_comparison(d: StagedData) -> DataFrame:
+    return calibration.own_sales_vs_estimate(d.current("sales_our_company"), _allocation(d, True))
+
+
+def own_sales_vs_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The own company's actual sales against the rank-based estimates."""
+    return _own_comparison(StagedData(spark, data_dir))
+
+
+def own_accuracy_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate error against actual own sales, by rank band."""
+    return calibration.own_accuracy_by_rank(_own_comparison(StagedData(spark, data_dir)))
+
+
+def own_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The own company's share of each country's market revenue per quarter."""
+    d = StagedData(spark, data_dir)
+    return calibration.own_market_share(d.current("sales_our_company"), d.current("category_sales"))
+
+
+def estimate_variability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scatter of actual own sales around the estimates and coverage of the 10% band."""
+    return calibration.estimate_variability(_own_comparison(StagedData(spark, data_dir)))
+
+
+def fit_rank_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank decay exponent that best explains the own company's actual shares."""
+    d = StagedData(spark, data_dir)
+    return calibration.fit_rank_decay(d.current("sales_our_company"), _allocation(d, True))
+
+
+def calibrated_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates re-allocated with the fitted rank decay instead of 1/rank."""
+    d = StagedData(spark, data_dir)
+    allocation = _allocation(d, True)
+    fit = calibration.fit_rank_decay(d.current("sales_our_company"), allocation)
+    # A single fitted number comes back to the driver and parameterizes the re-allocation.
+    row = fit.where(F.col("category_id").isNull()).select("alpha").first()
+    alpha = float(row["alpha"]) if row is not None and row["alpha"] is not None else 1.0
+    return calibration.calibrated_allocation(allocation, alpha)
+
+
+# --- data quality -----------------------------------------------------------
+
+
+def orphan_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets with rankings but no sales, or sales but no rankings."""
+    d = StagedData(spark, data_dir)
+    return quality.orphan_markets(d.current("drug_rankings"), d.current("category_sales"))
+
+
+def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows whose dimension reference has no current dimension row."""
+    d = StagedData(spark, data_dir)
+    names = {t for ref in quality.REFERENCES for t in (ref[0], ref[2])}
+    return quality.referential_integrity({n: d.current(n) for n in names})
+
+
+def duplicate_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated, copied and conflicting upsert keys per staged table."""
+    d = StagedData(spark, data_dir)
+    parts = [quality.duplicate_keys(d.staged(s.name), s.name, s.keys) for s in SPECS.values()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets whose revenue a later delivery restated: first value against current."""
+    d = StagedData(spark, data_dir)
+    return quality.restatements(d.staged("category_sales"), d.catalog)
+
+
+def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows delivered in an archive labelled with another quarter."""
+    d = StagedData(spark, data_dir)
+    parts = [quality.late_rows(d.staged(n), n) for n in ("drug_rankings", "category_sales", "sales_our_company")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def company_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of each company's name and active flag with their validity times."""
+    d = StagedData(spark, data_dir)
+    v = quality.versions(d.staged("companies"), d.catalog, "company_id", ["company_name", "is_active"])
+    return v.withColumn("is_current", F.col("valid_to").isNull())
+
+
+def drug_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of each drug's name, category, company, approval status and active flag."""
+    d = StagedData(spark, data_dir)
+    tracked = ["drug_name", "category_id", "company_id", "approval_status", "is_active"]
+    return quality.versions(d.staged("drugs"), d.catalog, "drug_id", tracked)
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null, distinct and blank counts of every column of every staged table."""
+    d = StagedData(spark, data_dir)
+    parts = [quality.column_profile(d.staged(n), n) for n in SPECS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# --- runs and the landing catalog ---------------------------------------------
+
+
+def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimation status table, one row per run, folded from status events."""
+    return runs.run_history(StagedData(spark, data_dir).run_events)
+
+
+def latest_run_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's most recently started run and its outcome."""
+    return runs.latest_run_per_quarter(run_history(spark, data_dir))
+
+
+def interrupted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs never closed, with the number of later runs of their quarter."""
+    return runs.interrupted_runs(run_history(spark, data_dir))
+
+
+def resume_pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled archives whose processing never finished with Success."""
+    d = StagedData(spark, data_dir)
+    labelled = catalog_ops.archive_labels(d.catalog).where(F.col("quarter").isNotNull())
+    status = runs.last_status_per_archive(d.run_events)
+    j = labelled.select("archive_key", "modified_at").join(status, "archive_key", "left")
+    return j.where(F.col("last_status").isNull() | (F.col("last_status") != runs.SUCCESS)).select(
+        "archive_key", "modified_at", "last_status", F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events")
+    )
+
+
+def latest_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive the next run processes, with its quarter label."""
+    return catalog_ops.latest_archive(spark, StagedData(spark, data_dir).catalog)
+
+
+def archive_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archive with its quarter, folder and member paths."""
+    return catalog_ops.archive_labels(StagedData(spark, data_dir).catalog)
+
+
+def archive_quarter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives per delivery feed and quarter, exposing missing quarters."""
+    return catalog_ops.archive_quarter_coverage(StagedData(spark, data_dir).catalog)
+
+
+# --- landing archives --------------------------------------------------------
+
+
+def landing_member_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header report per landing archive and expected member."""
+    return landing.member_headers(StagedData(spark, data_dir).lines)
+
+
+def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing records that cannot be loaded, with the reason; stored as a quarantine table."""
+    d = StagedData(spark, data_dir)
+    rejected = landing.rejected_records(d.lines)
+    path = f"{run_folder(spark, 'quarantine')}/quarantine"
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def parse_landing_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed drug rankings from the landing archives."""
+    return landing.parse_member(StagedData(spark, data_dir).lines, "drug_rankings")
+
+
+def parse_landing_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed category sales from the landing archives."""
+    return landing.parse_member(StagedData(spark, data_dir).lines, "category_sales")
+
+
+def parse_landing_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed drug master rows from the landing archives."""
+    return landing.parse_member(StagedData(spark, data_dir).lines, "drugs")
+
+
+def parse_landing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed country rows from the landing archives, with the columns each file carried."""
+    return landing.parse_countries(StagedData(spark, data_dir).lines)
