@@ -15,14 +15,23 @@ from pyspark.sql import functions as F
 from pharmalloc.operators import allocation as alloc
 from pharmalloc.operators import analytics, calibration, quality, runs, summaries
 from pharmalloc.operators.uncertainty import uncertainty_bands as _bands
-from pharmalloc.plans import estimation
-from pharmalloc.schemas import SPECS
-from pharmalloc.session import run_folder
-from pharmalloc.sinks.tables import KeyedStore
+from pharmalloc.functions.quarters import quarter_label
+from pharmalloc.operators.upsert import apply_partial_updates
+from pharmalloc.plans import batch, estimation, incremental
+from pharmalloc.schemas import ESTIMATE_COLUMNS, SPECS
+from pharmalloc.session import checkpoint_root, run_folder
+from pharmalloc.sinks.tables import KeyedStore, read_snapshot, write_snapshot
 from pharmalloc.sources import catalog as catalog_ops
 from pharmalloc.sources import landing
 from pharmalloc.sources.staged import StagedData
 
+ESTIMATE_SCHEMA = (
+    "country_id bigint, country_name string, quarter string, category_id bigint, category_name string, "
+    "drug_id bigint, drug_name string, company_id bigint, company_name string, rank int, "
+    "mean_sales double, min_sales double, max_sales double"
+)
+ARCHIVE_ESTIMATE_SCHEMA = "archive_key string, " + ESTIMATE_SCHEMA
+
 ALLOCATION_COLUMNS = ["country_id", "quarter", "category_id", "drug_id", "rank", "share", "estimate"]
 
 
@@ -443,3 +452,135 @@ def parse_landing_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_landing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed country rows from the landing archives, with the columns each file carried."""
     return landing.parse_countries(StagedData(spark, data_dir).lines)
+
+
+# --- archive processing --------------------------------------------------------
+
+
+def apply_landing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current countries with landing rows applied, each file overwriting only the columns it carried."""
+    d = StagedData(spark, data_dir)
+    spec = SPECS["countries"]
+    base = d.current("countries").select(*spec.names)
+    updates = landing.parse_countries(d.lines).join(d.catalog.select("archive_key", "modified_at"), "archive_key", "left")
+    values = [c for c in spec.names if c not in spec.keys]
+    merged = apply_partial_updates(
+        base, updates, spec.keys, values, [F.col("modified_at"), F.col("archive_key"), F.col("row_no")]
+    )
+    path = f"{run_folder(spark, 'countries')}/countries"
+    write_snapshot(merged, path)
+    return read_snapshot(spark, path, spec.schema).select(*spec.names)
+
+
+def ingest_landing_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads every landing archive into staged tables; returns per-member load counts."""
+    d = StagedData(spark, data_dir)
+    root = run_folder(spark, "ingest")
+    return batch.ingest_archives(spark, d.lines, f"{root}/staged", f"{root}/quarantine")
+
+
+def _next_event_id(d: StagedData) -> int:
+    row = d.run_events.agg(F.max("event_id").alias("m")).first()
+    return int(row["m"] or 0) + 1
+
+
+def _empty_estimates(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], ARCHIVE_ESTIMATE_SCHEMA)
+
+
+def _process_archives(spark: SparkSession, d: StagedData, keys: list[tuple[str, str]], name: str) -> DataFrame:
+    """Runs the quarterly job for the given (archive_key, quarter) pairs, oldest first, as one plan."""
+    root = run_folder(spark, name)
+    events_path = f"{root}/run_events"
+    first_id = _next_event_id(d)
+    started = batch.now()
+    opened = [(first_id + i, q, runs.START, None, started, k) for i, (k, q) in enumerate(keys)]
+    batch.append_events(batch.run_events_frame(spark, opened), events_path)
+    chosen = spark.createDataFrame([(k,) for k, _ in keys], "archive_key string")
+    lines = d.lines.join(chosen, "archive_key", "left_semi")
+    tables = batch.parsed_tables(lines)
+    landing.rejected_records(lines).write.mode("append").parquet(f"{root}/quarantine")
+    base = {}
+    for spec in SPECS.values():
+        cur = d.current(spec.name)
+        if "quarter" in spec.names:
+            touched = tables[spec.name].select("quarter").distinct()
+            cur = cur.join(touched, "quarter", "left_semi")
+        base[spec.name] = cur
+    batch.upsert_archives(spark, tables, chosen, d.catalog, f"{root}/store", base)
+    results = batch.archive_results(tables, chosen)
+    checkpoint_root(spark)
+    estimates = results["estimated_pharma_sales"].checkpoint()
+    failed = {r["archive_key"] for r in results["failed"].collect()}
+    ok = [(k, q) for k, q in keys if k not in failed]
+    results = dict(results, estimated_pharma_sales=estimates)
+    if ok:
+        batch.write_results(results, f"{root}/results", replace=False)
+    closed = batch.now()
+    done = [
+        (first_id + len(keys) + i, q, runs.SUCCESS if k not in failed else "Failed",
+         "Estimation completed successfully." if k not in failed else "rank must be positive and estimates non-negative",
+         closed, k)
+        for i, (k, q) in enumerate(keys)
+    ]
+    batch.append_events(batch.run_events_frame(spark, done), events_path)
+    return estimates
+
+
+def latest_archive_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarterly job on the newest archive: store its tables, write summaries and estimates."""
+    d = StagedData(spark, data_dir)
+    top = (
+        catalog_ops.archives(d.catalog)
+        .orderBy(F.col("modified_at").desc(), F.col("archive_key").asc())
+        .select("archive_key", quarter_label("archive_key").alias("quarter"))
+        .first()
+    )
+    if top is None or top["quarter"] is None:
+        return _empty_estimates(spark)
+    present = batch.member_status(d.lines.where(F.col("archive_key") == top["archive_key"])).first()
+    if present is None or present["members_present"] < len(SPECS):
+        failed = [(_next_event_id(d), top["quarter"], "Failed", "archive lacks a member", batch.now(), top["archive_key"])]
+        batch.append_events(batch.run_events_frame(spark, failed), f"{run_folder(spark, 'latest-run')}/run_events")
+        return _empty_estimates(spark)
+    return _process_archives(spark, d, [(top["archive_key"], top["quarter"])], "latest-run")
+
+
+def backfill_landing_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete, labelled landing archive processed oldest first, each as if alone."""
+    d = StagedData(spark, data_dir)
+    present = batch.member_status(d.lines)
+    candidates = (
+        present.join(d.catalog.select("archive_key", "modified_at"), "archive_key", "left")
+        .where(F.col("archive_key").endswith(".zip") & quarter_label("archive_key").isNotNull())
+        .where(F.col("members_present") == len(SPECS))
+        .orderBy(F.col("modified_at").asc_nulls_first(), "archive_key")
+        .select("archive_key", quarter_label("archive_key").alias("quarter"))
+    )
+    # The archive list is catalog metadata, one row per archive.
+    keys = [(r["archive_key"], r["quarter"]) for r in candidates.collect()]
+    if not keys:
+        return _empty_estimates(spark)
+    return _process_archives(spark, d, keys, "backfill")
+
+
+def write_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores both summaries and the estimates partitioned by quarter; returns the stored estimates."""
+    d = StagedData(spark, data_dir)
+    root = run_folder(spark, "results")
+    sales, countries = d.current("category_sales"), d.current("countries")
+    checkpoint_root(spark)
+    estimates = estimate_sales(spark, data_dir).checkpoint()
+    results = {
+        "country_category_revenue_summary": summaries.category_revenue_summary(sales, d.current("categories"), countries),
+        "country_revenue_summary": summaries.country_revenue_summary(sales, countries),
+        "estimated_pharma_sales": estimates,
+    }
+    batch.write_results(results, root, replace=True)
+    return spark.read.schema(ESTIMATE_SCHEMA).parquet(f"{root}/estimated_pharma_sales").select(*ESTIMATE_COLUMNS)
+
+
+def estimates_as_of_each_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each staged archive, the exact estimates of its quarter from the state stored then."""
+    d = StagedData(spark, data_dir)
+    return incremental.estimates_as_of_each_archive(d.staged("drug_rankings"), d.staged("category_sales"), d.catalog)

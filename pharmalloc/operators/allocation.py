@@ -7,6 +7,8 @@ the share ``(1/rank) / sum(1/rank)`` of its market's revenue.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,14 @@ def inverse_rank_weight(rank: Column | str = "rank") -> Column:
     )
 
 
-def rankings_with_sales(rankings: DataFrame, sales: DataFrame) -> DataFrame:
-    """Pairs each ranking with its market's revenue (inner join; NULL keys never match)."""
-    market_sales = sales.select(*MARKET, "total_revenue")
-    return rankings.join(market_sales, MARKET, "inner")
+def rankings_with_sales(rankings: DataFrame, sales: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Pairs each ranking with its market's revenue (inner join; NULL keys never match).
+
+    ``scope`` columns (for example an archive key) are added to the market key.
+    """
+    keys = [*scope, *MARKET]
+    market_sales = sales.select(*keys, "total_revenue")
+    return rankings.join(market_sales, keys, "inner")
 
 
 def normalize(df: DataFrame, weight: str, group: list[str], out: str) -> DataFrame:
@@ -41,7 +47,9 @@ def normalize(df: DataFrame, weight: str, group: list[str], out: str) -> DataFra
     return joined.withColumn(out, F.try_divide(F.col(weight), F.col("_weight_total"))).drop("_weight_total")
 
 
-def allocate_by_rank(rankings: DataFrame, sales: DataFrame, per_quarter: bool = False) -> DataFrame:
+def allocate_by_rank(
+    rankings: DataFrame, sales: DataFrame, per_quarter: bool = False, scope: Sequence[str] = ()
+) -> DataFrame:
     """Splits each market's revenue over its ranked drugs in proportion to 1/rank.
 
     With ``per_quarter=False`` shares are normalized over all joined rows of the
@@ -52,8 +60,8 @@ def allocate_by_rank(rankings: DataFrame, sales: DataFrame, per_quarter: bool =
     Returns the ranking columns plus ``total_revenue``, ``weight``, ``share`` and
     ``estimate`` (all double except the inputs).
     """
-    joined = rankings_with_sales(rankings, sales).withColumn("weight", inverse_rank_weight("rank"))
-    group = MARKET if per_quarter else ["country_id", "category_id"]
+    joined = rankings_with_sales(rankings, sales, scope).withColumn("weight", inverse_rank_weight("rank"))
+    group = [*scope, *(MARKET if per_quarter else ["country_id", "category_id"])]
     shared = normalize(joined, "weight", group, "share")
     return shared.withColumn("estimate", F.col("share") * F.col("total_revenue").cast("double"))
 
