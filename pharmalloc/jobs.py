@@ -24,6 +24,8 @@ from pharmalloc.sinks.tables import KeyedStore, read_snapshot, write_snapshot
 from pharmalloc.sources import catalog as catalog_ops
 from pharmalloc.sources import landing
 from pharmalloc.sources.staged import StagedData
+from pharmalloc.streaming import jobs as stream_jobs
+from pharmalloc.streaming import state as stream_state
 
 ESTIMATE_SCHEMA = (
     "country_id bigint, country_name string, quarter string, category_id bigint, category_name string, "
@@ -584,3 +586,34 @@ def estimates_as_of_each_archive(spark: SparkSession, data_dir: str) -> DataFram
     """After each staged archive, the exact estimates of its quarter from the state stored then."""
     d = StagedData(spark, data_dir)
     return incremental.estimates_as_of_each_archive(d.staged("drug_rankings"), d.staged("category_sales"), d.catalog)
+
+
+# --- streams -------------------------------------------------------------------
+
+
+def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    schema = StagedData(spark, data_dir).staged(name).schema if name in SPECS else None
+    if schema is None:
+        schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
+    return stream_state.file_stream(spark, data_dir, name, schema)
+
+
+def stream_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country revenue per quarter maintained from a stream of category_sales deliveries."""
+    d = StagedData(spark, data_dir)
+    job = stream_jobs.CountryRevenueStream(spark, run_folder(spark, "country-revenue-stream"), d.catalog, d.current("countries"))
+    source = _stream_of(spark, data_dir, "category_sales")
+    cols = [F.col(c).cast(t).alias(c) for c, t in SPECS["category_sales"].columns]
+    return job.run(source.select(*cols, "batch_id", "row_no"))
+
+
+def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run status table maintained from a stream of status events."""
+    job = stream_jobs.RunStatusStream(spark, run_folder(spark, "run-status-stream"))
+    return job.run(_stream_of(spark, data_dir, "run_events"))
+
+
+def stream_landing_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rankings ingested from a stream of raw archive lines, rejects quarantined."""
+    job = stream_jobs.LandingRankingsStream(spark, run_folder(spark, "landing-rankings-stream"))
+    return job.run(_stream_of(spark, data_dir, "archive_lines"))
