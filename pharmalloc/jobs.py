@@ -617,3 +617,23 @@ def stream_landing_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rankings ingested from a stream of raw archive lines, rejects quarantined."""
     job = stream_jobs.LandingRankingsStream(spark, run_folder(spark, "landing-rankings-stream"))
     return job.run(_stream_of(spark, data_dir, "archive_lines"))
+
+
+def incremental_estimates_refresh(spark: SparkSession, data_dir: str, steps: int = 4) -> DataFrame:
+    """Replays the staged archives in delivery order through the incremental estimate refresher.
+
+    History is replayed in ``steps`` consecutive groups of archives, as a
+    scheduler that runs the refresh a few times over the period would.
+    """
+    d = StagedData(spark, data_dir)
+    staged = {name: d.staged(name) for name in SPECS}
+    ids = staged["drug_rankings"].select("batch_id")
+    for name in SPECS:
+        if name != "drug_rankings":
+            ids = ids.unionByName(staged[name].select("batch_id"))
+    order = incremental.archive_order(ids, d.catalog).orderBy("ord")
+    # The archive list is catalog metadata, one row per archive.
+    archives = [r["archive_key"] for r in order.select("archive_key").collect()]
+    refresher = incremental.EstimateRefresher(spark, run_folder(spark, "estimates-refresh"), d.catalog)
+    per_step = max(1, -(-len(archives) // max(1, steps)))
+    return refresher.run(staged, archives, per_step)
