@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MARKET = ["country_id", "quarter", "category_id"]
@@ -61,8 +61,14 @@ def allocate_by_rank(
     ``estimate`` (all double except the inputs).
     """
     joined = rankings_with_sales(rankings, sales, scope).withColumn("weight", inverse_rank_weight("rank"))
-    group = [*scope, *(MARKET if per_quarter else ["country_id", "category_id"])]
-    shared = normalize(joined, "weight", group, "share")
+    if per_quarter:
+        # The join output is already hash-partitioned by market, so a window over
+        # the market adds no shuffle and reads the deduplicated rankings once.
+        market = Window.partitionBy(*scope, *MARKET)
+        shared = joined.withColumn("share", F.try_divide(F.col("weight"), F.sum("weight").over(market)))
+    else:
+        # Groups span quarters: pre-aggregate and join the totals back.
+        shared = normalize(joined, "weight", [*scope, "country_id", "category_id"], "share")
     return shared.withColumn("estimate", F.col("share") * F.col("total_revenue").cast("double"))
 
 
