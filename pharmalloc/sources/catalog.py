@@ -66,7 +66,7 @@ def latest_archive(spark: SparkSession, catalog: DataFrame) -> DataFrame:
 def archive_quarter_coverage(catalog: DataFrame) -> DataFrame:
     """Archives per delivery feed and calendar quarter, including quarters with none."""
     a = archives(catalog).select(
-        F.element_at(F.split("archive_key", "/"), 2).alias("feed"),
+        F.try_element_at(F.split("archive_key", "/"), F.lit(2)).alias("feed"),
         quarter_label("archive_key").alias("quarter"),
         "modified_at",
     )
