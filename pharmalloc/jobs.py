@@ -548,22 +548,47 @@ def latest_archive_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _process_archives(spark, d, [(top["archive_key"], top["quarter"])], "latest-run")
 
 
-def backfill_landing_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete, labelled landing archive processed oldest first, each as if alone."""
-    d = StagedData(spark, data_dir)
-    present = batch.member_status(d.lines)
-    candidates = (
+def _backfill(spark: SparkSession, d: StagedData, only: DataFrame | None, name: str) -> DataFrame:
+    """Processes landing archives oldest first, each as if alone; records a failed run for unusable ones."""
+    present = d.lines.select("archive_key").distinct().join(batch.member_status(d.lines), "archive_key", "left")
+    if only is not None:
+        present = present.join(only, "archive_key", "left_semi")
+    usable = (
+        F.col("archive_key").endswith(".zip")
+        & quarter_label("archive_key").isNotNull()
+        & (F.coalesce(F.col("members_present"), F.lit(0)) == len(SPECS))
+    )
+    listed = (
         present.join(d.catalog.select("archive_key", "modified_at"), "archive_key", "left")
-        .where(F.col("archive_key").endswith(".zip") & quarter_label("archive_key").isNotNull())
-        .where(F.col("members_present") == len(SPECS))
         .orderBy(F.col("modified_at").asc_nulls_first(), "archive_key")
-        .select("archive_key", quarter_label("archive_key").alias("quarter"))
+        .select("archive_key", quarter_label("archive_key").alias("quarter"), usable.alias("usable"))
     )
     # The archive list is catalog metadata, one row per archive.
-    keys = [(r["archive_key"], r["quarter"]) for r in candidates.collect()]
+    archives = listed.collect()
+    unusable = [r for r in archives if not r["usable"]]
+    if unusable:
+        first_id = _next_event_id(d)
+        failed = [
+            (first_id + i, r["quarter"], "Failed", "not a labelled .zip archive with all eight members", batch.now(), r["archive_key"])
+            for i, r in enumerate(unusable)
+        ]
+        batch.append_events(batch.run_events_frame(spark, failed), f"{run_folder(spark, name + '-rejected')}/run_events")
+    keys = [(r["archive_key"], r["quarter"]) for r in archives if r["usable"]]
     if not keys:
         return _empty_estimates(spark)
-    return _process_archives(spark, d, keys, "backfill")
+    return _process_archives(spark, d, keys, name)
+
+
+def backfill_landing_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete, labelled landing archive processed oldest first, each as if alone."""
+    return _backfill(spark, StagedData(spark, data_dir), None, "backfill")
+
+
+def process_pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart after a stop: feeds the archives that never finished with Success, oldest first, to the backfill."""
+    d = StagedData(spark, data_dir)
+    pending = resume_pending_archives(spark, data_dir).select("archive_key")
+    return _backfill(spark, d, pending, "resume")
 
 
 def write_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:

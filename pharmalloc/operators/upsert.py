@@ -31,10 +31,6 @@ def delivery_order_desc() -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in ORDER_COLUMNS]
 
 
-def delivery_order_asc() -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]
-
-
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row per key under ``order``.
 
@@ -65,11 +61,6 @@ def _not_null(keys: Sequence[str]) -> Column:
     return cond
 
 
-def null_key_rows(staged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Staged rows that an upsert rejects because a key column is null."""
-    return staged.where(~_not_null(keys))
-
-
 def apply_partial_updates(
     base: DataFrame,
     updates: DataFrame,
