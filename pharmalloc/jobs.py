@@ -662,3 +662,13 @@ def incremental_estimates_refresh(spark: SparkSession, data_dir: str, steps: int
     refresher = incremental.EstimateRefresher(spark, run_folder(spark, "estimates-refresh"), d.catalog)
     per_step = max(1, -(-len(archives) // max(1, steps)))
     return refresher.run(staged, archives, per_step)
+
+
+def category_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of its country's revenue per quarter."""
+    return analytics.category_revenue_mix(StagedData(spark, data_dir).current("category_sales"))
+
+
+def company_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter-over-quarter change in each company's share of its country's estimated sales."""
+    return analytics.company_share_change(company_estimated_sales(spark, data_dir))
