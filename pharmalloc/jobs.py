@@ -499,8 +499,11 @@ def _process_archives(spark: SparkSession, d: StagedData, keys: list[tuple[str,
     opened = [(first_id + i, q, runs.START, None, started, k) for i, (k, q) in enumerate(keys)]
     batch.append_events(batch.run_events_frame(spark, opened), events_path)
     chosen = spark.createDataFrame([(k,) for k, _ in keys], "archive_key string")
-    lines = d.lines.join(chosen, "archive_key", "left_semi")
-    tables = batch.parsed_tables(lines)
+    # The chosen archives' records and their parsed tables feed the quarantine,
+    # the upsert and the results: materialize them once instead of re-parsing.
+    checkpoint_root(spark)
+    lines = d.lines.join(chosen, "archive_key", "left_semi").checkpoint()
+    tables = {name: df.checkpoint() for name, df in batch.parsed_tables(lines).items()}
     landing.rejected_records(lines).write.mode("append").parquet(f"{root}/quarantine")
     base = {}
     for spec in SPECS.values():

@@ -57,3 +57,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of job ``name``."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks, workers: int = 4) -> list:
+    """Runs independent Spark actions from a few driver threads; returns their results in order.
+
+    Writes of unrelated tables are separate jobs that can share the cluster at
+    the same time; submitting them together keeps small jobs from waiting on
+    each other. The first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
