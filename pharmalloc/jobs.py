@@ -490,45 +490,63 @@ def _empty_estimates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], ARCHIVE_ESTIMATE_SCHEMA)
 
 
-def _process_archives(spark: SparkSession, d: StagedData, keys: list[tuple[str, str]], name: str) -> DataFrame:
-    """Runs the quarterly job for the given (archive_key, quarter) pairs, oldest first, as one plan."""
-    root = run_folder(spark, name)
+def process_archives(
+    spark: SparkSession, d: StagedData, keys: list[tuple[str, str]], name: str, root: str | None = None
+) -> DataFrame:
+    """Runs the quarterly job for the given (archive_key, quarter) pairs, oldest first, as one plan.
+
+    Every archive gets an ``In Progress`` event first and a closing event at
+    the end: ``Success``, or ``Failed`` with the reason. If any step raises (a
+    sink that cannot be written, for example), every archive of the run is
+    recorded as ``Failed`` with the error text and the error propagates.
+    """
+    root = root or run_folder(spark, name)
     events_path = f"{root}/run_events"
     first_id = _next_event_id(d)
-    started = batch.now()
-    opened = [(first_id + i, q, runs.START, None, started, k) for i, (k, q) in enumerate(keys)]
+    opened = [(first_id + i, q, runs.START, None, batch.now(), k) for i, (k, q) in enumerate(keys)]
     batch.append_events(batch.run_events_frame(spark, opened), events_path)
-    chosen = spark.createDataFrame([(k,) for k, _ in keys], "archive_key string")
-    # The chosen archives' records and their parsed tables feed the quarantine,
-    # the upsert and the results: materialize them once instead of re-parsing.
-    checkpoint_root(spark)
-    lines = d.lines.join(chosen, "archive_key", "left_semi").checkpoint()
-    tables = {name: df.checkpoint() for name, df in batch.parsed_tables(lines).items()}
-    landing.rejected_records(lines).write.mode("append").parquet(f"{root}/quarantine")
-    base = {}
-    for spec in SPECS.values():
-        cur = d.current(spec.name)
-        if "quarter" in spec.names:
-            touched = tables[spec.name].select("quarter").distinct()
-            cur = cur.join(touched, "quarter", "left_semi")
-        base[spec.name] = cur
-    batch.upsert_archives(spark, tables, chosen, d.catalog, f"{root}/store", base)
-    results = batch.archive_results(tables, chosen)
-    checkpoint_root(spark)
-    estimates = results["estimated_pharma_sales"].checkpoint()
-    failed = {r["archive_key"] for r in results["failed"].collect()}
-    ok = [(k, q) for k, q in keys if k not in failed]
-    results = dict(results, estimated_pharma_sales=estimates)
-    if ok:
-        batch.write_results(results, f"{root}/results", replace=False)
-    closed = batch.now()
-    done = [
-        (first_id + len(keys) + i, q, runs.SUCCESS if k not in failed else "Failed",
-         "Estimation completed successfully." if k not in failed else "rank must be positive and estimates non-negative",
-         closed, k)
-        for i, (k, q) in enumerate(keys)
-    ]
-    batch.append_events(batch.run_events_frame(spark, done), events_path)
+
+    def close(statuses: dict[str, tuple[str, str]]) -> None:
+        closed = batch.now()
+        rows = [
+            (first_id + len(keys) + i, q, *statuses[k], closed, k)
+            for i, (k, q) in enumerate(keys)
+        ]
+        batch.append_events(batch.run_events_frame(spark, rows), events_path)
+
+    try:
+        chosen = spark.createDataFrame([(k,) for k, _ in keys], "archive_key string")
+        # The chosen archives' records and their parsed tables feed the quarantine,
+        # the upsert and the results: materialize them once instead of re-parsing.
+        checkpoint_root(spark)
+        lines = d.lines.join(chosen, "archive_key", "left_semi").checkpoint()
+        tables = {n: df.checkpoint() for n, df in batch.parsed_tables(lines).items()}
+        landing.rejected_records(lines).write.mode("append").parquet(f"{root}/quarantine")
+        base = {}
+        for spec in SPECS.values():
+            cur = d.current(spec.name)
+            if "quarter" in spec.names:
+                touched = tables[spec.name].select("quarter").distinct()
+                cur = cur.join(touched, "quarter", "left_semi")
+            base[spec.name] = cur
+        batch.upsert_archives(spark, tables, chosen, d.catalog, f"{root}/store", base)
+        results = batch.archive_results(tables, chosen)
+        estimates = results["estimated_pharma_sales"].checkpoint()
+        failed = {r["archive_key"] for r in results["failed"].collect()}
+        if len(failed) < len(keys):
+            batch.write_results(dict(results, estimated_pharma_sales=estimates), f"{root}/results", replace=False)
+    except Exception as error:
+        message = str(error)
+        close({k: ("Failed", message) for k, _ in keys})
+        raise
+    close(
+        {
+            k: ("Failed", "rank must be positive and estimates non-negative")
+            if k in failed
+            else (runs.SUCCESS, "Estimation completed successfully.")
+            for k, _ in keys
+        }
+    )
     return estimates
 
 
@@ -548,7 +566,7 @@ def latest_archive_run(spark: SparkSession, data_dir: str) -> DataFrame:
         failed = [(_next_event_id(d), top["quarter"], "Failed", "archive lacks a member", batch.now(), top["archive_key"])]
         batch.append_events(batch.run_events_frame(spark, failed), f"{run_folder(spark, 'latest-run')}/run_events")
         return _empty_estimates(spark)
-    return _process_archives(spark, d, [(top["archive_key"], top["quarter"])], "latest-run")
+    return process_archives(spark, d, [(top["archive_key"], top["quarter"])], "latest-run")
 
 
 def _backfill(spark: SparkSession, d: StagedData, only: DataFrame | None, name: str) -> DataFrame:
@@ -579,7 +597,7 @@ def _backfill(spark: SparkSession, d: StagedData, only: DataFrame | None, name:
     keys = [(r["archive_key"], r["quarter"]) for r in archives if r["usable"]]
     if not keys:
         return _empty_estimates(spark)
-    return _process_archives(spark, d, keys, name)
+    return process_archives(spark, d, keys, name)
 
 
 def backfill_landing_archives(spark: SparkSession, data_dir: str) -> DataFrame:
