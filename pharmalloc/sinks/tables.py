@@ -82,9 +82,19 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """``df`` regrouped by ``column`` into evenly sized tasks before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a hot value over several
+    tasks and merge small ones, so each output partition gets a few files of
+    the advisory size, not one file per task and value.
+    """
+    return df.hint("rebalance", column)
+
+
 def write_partitions(df: DataFrame, path: str, replace: bool) -> None:
     """Writes ``df`` partitioned by quarter: appends, or replaces exactly the quarters it holds."""
-    writer = df.write.partitionBy("quarter")
+    writer = rebalanced(df, "quarter").write.partitionBy("quarter")
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pharmalloc.operators.upsert import last_per_key
 from pharmalloc.session import checkpoint_root
-from pharmalloc.sinks.tables import path_exists
+from pharmalloc.sinks.tables import path_exists, rebalanced
 
 
 def read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -43,12 +43,14 @@ def merge_into(
     # The merge reads the partitions it replaces: materialize it first.
     checkpoint_root(spark)
     merged = merged.checkpoint()
-    merged.write.partitionBy(partition).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    replace_partitions(merged, path, partition)
     return merged
 
 
 def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
-    df.write.partitionBy(partition).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    """Writes ``df`` partitioned by ``partition``, replacing exactly the partitions it holds."""
+    writer = rebalanced(df, partition).write.partitionBy(partition).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def run_available(
