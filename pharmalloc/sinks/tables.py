@@ -1,8 +1,8 @@
 """Parquet storage for keyed input tables and append-only result tables.
 
 Dimension tables are small and replaced whole: each run writes a new snapshot
-folder, and readers take the newest snapshot whose write completed (Spark's
-``_SUCCESS`` marker is written last), so a reader never sees a half-written
+folder and then records it in the table's manifest, and readers take the
+newest snapshot the manifest lists, so a reader never sees a half-written
 table. Fact tables and result tables are partitioned by ``quarter``; a run
 rewrites only the quarters it touches (dynamic partition overwrite).
 """
@@ -13,6 +13,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,23 +23,12 @@ from pharmalloc.schemas import BATCH_COLUMNS, SPECS
 from pharmalloc.session import checkpoint_root
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, p
-
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path`` read with ``schema``, or an empty one if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def stored_schema(name: str) -> T.StructType:
@@ -50,22 +40,29 @@ def stored_schema(name: str) -> T.StructType:
     return T.StructType(fields)
 
 
+_MANIFEST = T.StructType([T.StructField("snapshot", T.StringType(), False)])
+
+
 def write_snapshot(df: DataFrame, path: str) -> str:
-    """Writes ``df`` as a new snapshot under ``path``; returns the snapshot folder."""
+    """Writes ``df`` as a new snapshot of the table at ``path``; returns the snapshot folder.
+
+    The snapshot's name is appended to the table's manifest only after its
+    data is completely written, so readers never see a partial snapshot.
+    """
+    root = path.rstrip("/")
     name = f"snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    target = f"{path.rstrip('/')}/{name}"
+    target = f"{root}/snapshots/{name}"
     df.write.mode("errorifexists").parquet(target)
+    df.sparkSession.createDataFrame([(name,)], _MANIFEST).write.mode("append").parquet(f"{root}/manifest")
     return target
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> str | None:
-    """The newest completely written snapshot folder under ``path``, if any."""
-    names = sorted(n for n in list_children(spark, path) if n.startswith("snapshot-"))
-    for n in reversed(names):
-        folder = f"{path.rstrip('/')}/{n}"
-        if path_exists(spark, f"{folder}/_SUCCESS"):
-            return folder
-    return None
+    """The newest completely written snapshot folder of the table at ``path``, if any."""
+    root = path.rstrip("/")
+    # The manifest has one row per snapshot ever written: a single value comes back.
+    row = read_if_present(spark, f"{root}/manifest", _MANIFEST).agg(F.max("snapshot").alias("s")).first()
+    return f"{root}/snapshots/{row['s']}" if row is not None and row["s"] is not None else None
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -77,9 +74,7 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A quarter-partitioned table, or an empty one when nothing was written yet."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return read_if_present(spark, path, schema)
 
 
 def rebalanced(df: DataFrame, column: str) -> DataFrame:

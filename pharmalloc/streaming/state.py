@@ -18,13 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pharmalloc.operators.upsert import last_per_key
 from pharmalloc.session import checkpoint_root
-from pharmalloc.sinks.tables import path_exists, rebalanced
+from pharmalloc.sinks.tables import read_if_present, rebalanced
 
 
 def read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return read_if_present(spark, path, schema)
 
 
 def merge_into(
