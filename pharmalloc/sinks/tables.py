@@ -119,13 +119,23 @@ class KeyedStore:
             return read_partitioned(self.spark, self.path(name), schema)
         return read_snapshot(self.spark, self.path(name), schema)
 
+    def rejected_path(self, name: str) -> str:
+        return f"{self.root}/rejected/{name}"
+
     def upsert(self, name: str, staged: DataFrame) -> DataFrame:
-        """Merges ``staged`` rows of table ``name`` into storage; returns the rows written."""
+        """Merges ``staged`` rows of table ``name`` into storage; returns the rows written.
+
+        Rows with a NULL key column cannot be keyed: they are appended to the
+        table's rejected rows (``rejected/<name>``) instead of being stored.
+        """
         spec = SPECS[name]
         cols = spec.names + list(BATCH_COLUMNS)
-        new = staged.select(*cols)
+        keyed = F.lit(True)
         for k in spec.keys:
-            new = new.where(F.col(k).isNotNull())
+            keyed = keyed & F.col(k).isNotNull()
+        rows = staged.select(*cols)
+        rows.where(~keyed).write.mode("append").parquet(self.rejected_path(name))
+        new = rows.where(keyed)
         stored = self.read(name)
         if "quarter" in spec.names:
             quarters = new.select("quarter").distinct()

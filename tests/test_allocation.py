@@ -105,3 +105,16 @@ def test_upsert_keeps_last_delivery_and_is_idempotent(spark):
     twice = sorted(current_rows(rows.unionByName(rows), cat, ["company_id"]).collect())
     assert once == twice
     assert {r.company_id: r.company_name for r in once} == {100: "Company A2", 200: "Company B"}
+
+
+def test_upsert_sets_aside_rows_with_a_null_key(spark):
+    import tempfile
+
+    from pharmalloc.sinks.tables import KeyedStore
+
+    rows = golden.ROWS["companies"] + [(None, "No Id Pharma", True)]  # made-up row with a missing key
+    store = KeyedStore(spark, tempfile.mkdtemp(prefix="keyed-"), golden.catalog(spark))
+    stored = store.upsert("companies", golden.staged(spark, "companies", rows))
+    assert sorted(r.company_id for r in stored.collect()) == [100, 200]
+    rejected = spark.read.parquet(store.rejected_path("companies")).collect()
+    assert [r.company_name for r in rejected] == ["No Id Pharma"]
