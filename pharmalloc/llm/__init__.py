@@ -1,8 +1 @@
 """Text-corpus operators: filtering, deduplication, tokenizing, packing and search of documents for model training."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Executors get the code of this package with each task, so it need not be installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,16 +8,21 @@ text is never split, so the largest single text sets the lower limit.
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 SLICE_BYTES = 1 << 20
+_shipped: set[str] = set()
 
 _rng = np.random.default_rng(20240229)
 _BYTE_CODE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -120,6 +125,20 @@ def row_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def ship_code(spark: SparkSession) -> None:
+    """Sends this package to the executors, once per Spark application, so it need not be installed there."""
+    if spark.sparkContext.applicationId in _shipped:
+        return
+    _shipped.add(spark.sparkContext.applicationId)
+    root = Path(__file__).resolve().parents[1]
+    # The driver serves this small file to the executors, so it may lie in the driver's own folder.
+    name = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="corpus-code-")), "corpus_code.zip")
+    with zipfile.ZipFile(name, "w") as z:
+        for p in root.rglob("*.py"):
+            z.write(p, p.relative_to(root.parent))
+    spark.sparkContext.addPyFile(name)
+
+
 def add_columns(
     df: DataFrame,
     text: str,
@@ -132,6 +151,7 @@ def add_columns(
     ``keep`` names the columns to return besides (all by default). A column of
     ``df`` named like a new one is replaced.
     """
+    ship_code(df.sparkSession)
     new = {f.name for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c not in new]
     source = "_source_text"

@@ -123,6 +123,7 @@ def fit(df: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_i
     votes of every bit follow in closed form: the log ratio of a trigram's mean
     frequency in the languages on either side of the bit.
     """
+    arrays.ship_code(df.sparkSession)
     known = df.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     order = Window.partitionBy(lang).orderBy(F.xxhash64(key), key)
     chosen = (

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pharmalloc.llm import arrays
+
 SCALE = 1024
 SHARD_ROWS = 16384
 QUERY_ROWS = 1024
@@ -86,6 +88,7 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
     its own result. Ties go to the smaller id. Where lengths differ, missing
     components count as 0. Sums beyond 2**53 are not exact.
     """
+    arrays.ship_code(vectors.sparkSession)
     shards = packed(vectors, SHARD_ROWS, "shard")
     blocks = packed(queries, QUERY_ROWS, "block").withColumnsRenamed({"ids": "q_ids", "v": "q", "width": "q_width"})
 
