@@ -107,6 +107,14 @@ def words(raw: np.ndarray, at: np.ndarray, fold: np.ndarray | None = None) -> Wo
     return Words(start, end, row, h, first)
 
 
+def polynomial(raw: np.ndarray) -> Callable[[np.ndarray, int | np.ndarray], np.ndarray]:
+    """A function (starts, lengths) that gives the 64-bit hash of any piece of ``raw`` in constant time."""
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTE_CODE[raw] * powers(_BASE, len(raw) + 1)[:-1], out=total[1:])
+    back = powers(_BASE_INVERSE, len(raw) + 1)
+    return lambda start, size: mix((total[start + size] - total[start]) * back[start] + np.asarray(size).astype(np.uint64))
+
+
 def ngrams(h: np.ndarray, n: int) -> np.ndarray:
     """Hashes of every ``n`` consecutive values of ``h``; the last n-1 places have none."""
     size = max(0, len(h) - n + 1)
