@@ -63,8 +63,12 @@ def run_available(
     return q
 
 
-def file_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet table of a data folder read as a stream of its files."""
+def file_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, files_per_batch: int = 100) -> DataFrame:
+    """A Parquet table of a data folder, one file or a folder of part files, read as a stream of its files."""
+    files = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").inputFiles()
+    if any(not f.endswith(f"/{name}.parquet") for f in files):
+        return folder_stream(spark, f"{data_dir}/{name}.parquet", schema, files_per_batch)
+    # A stream can't be opened on a single file, only on the folder that holds it.
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{name}.parquet")
