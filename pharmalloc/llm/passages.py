@@ -17,19 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pharmalloc.llm import arrays
-from pharmalloc.session import run_folder
 
 WINDOW = 13
 GRAM = 3
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 3 << 20
 # Text per bucket; its windows take some thirty times as much memory.
-BUCKET_BYTES = 6 << 20
+BUCKET_BYTES = 2 << 20
 _TO_SPACE = dict.fromkeys(range(0x09, 0x0E), " ")
 
 RUNS = "id long, version long, bucket int, places binary, strings binary, first int, last int"
@@ -79,7 +79,7 @@ def deal(ids: np.ndarray, versions: np.ndarray, raw: np.ndarray, at: np.ndarray,
     settled = order[ids[owner[order]] > lead]
     word = start - w.first[owner]
     for i in settled:
-        yield int(ids[owner[i]]), int(versions[owner[i]]), -1, None, None, int(word[i]), int(word[i] + count[i] + width - 1)
+        yield int(ids[owner[i]]), int(versions[owner[i]]), int(i % buckets), None, None, int(word[i]), int(word[i] + count[i] + width - 1)
     send = np.ones(len(start), bool)
     send[settled] = False
     send = np.flatnonzero(send)
@@ -96,14 +96,24 @@ def deal(ids: np.ndarray, versions: np.ndarray, raw: np.ndarray, at: np.ndarray,
 
 
 def judge_bucket(table: pa.Table, width: int) -> pa.Table:
-    """The spans of words, in one bucket's runs, covered by windows that a smaller document has too."""
+    """The spans of words, in one bucket's runs, covered by windows that a smaller document has too.
+
+    Spans that were settled before pass through.
+    """
+    settled = table.filter(pc.is_null(table["places"])).select(["id", "version", "first", "last"])
+    table = table.filter(pc.is_valid(table["places"]))
+    if not len(table):
+        return settled
     unpack = zstandard.ZstdDecompressor().decompress
     places = np.concatenate([np.frombuffer(unpack(p.as_py()), "<i8").reshape(3, -1) for p in table["places"]], 1)
     strings = [s for part in table["strings"] for s in unpack(part.as_py()).split(b"\0")]
-    w = arrays.words(*arrays.flat(pa.array(strings, pa.large_binary())))
-    whole = arrays.ngrams(w.hash, width)
-    first = np.flatnonzero(np.arange(len(whole)) + width <= w.first[w.row[: len(whole)] + 1])
-    row, whole = w.row[first], whole[first]
+    parts = [(a, arrays.words(raw, at)) for a, _, raw, at in arrays.slices(pa.array(strings, pa.large_binary()))]
+    words = np.concatenate([w.hash for _, w in parts])
+    rows = np.concatenate([w.row + a for a, w in parts])
+    begin = np.searchsorted(rows, np.arange(len(strings) + 1))
+    whole = arrays.ngrams(words, width)
+    first = np.flatnonzero(np.arange(len(whole)) + width <= begin[rows[: len(whole)] + 1])
+    row, whole = rows[first], whole[first]
     ids = places[0][row]
     order = np.lexsort((ids, whole))
     new = np.ones(len(order), bool)
@@ -115,8 +125,9 @@ def judge_bucket(table: pa.Table, width: int) -> pa.Table:
     opens[1:] = (np.diff(hit) != 1) | (row[hit[1:]] != row[hit[:-1]])
     closes = np.append(opens[1:], True)[: len(hit)]
     a, b = hit[opens], hit[closes]
-    word = lambda i: places[2][row[i]] + first[i] - w.first[row[i]]
-    return pa.table({"id": ids[a], "version": places[1][row[a]], "first": word(a).astype(np.int32), "last": (word(b) + width).astype(np.int32)})
+    word = lambda i: places[2][row[i]] + first[i] - begin[row[i]]
+    found = {"id": ids[a], "version": places[1][row[a]], "first": word(a).astype(np.int32), "last": (word(b) + width).astype(np.int32)}
+    return pa.concat_tables([settled, pa.table(found, settled.schema)])
 
 
 def repeated_spans(df: DataFrame, width: int = WINDOW) -> DataFrame:
@@ -134,12 +145,8 @@ def repeated_spans(df: DataFrame, width: int = WINDOW) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], names=schema.names)
 
-    folder = run_folder(df.sparkSession, "passages")
-    df.select("id", "version", "text").mapInArrow(send, RUNS).write.option("compression", "none").parquet(folder)
-    sent = df.sparkSession.read.parquet(folder)
-    spans = "id long, version long, first int, last int"
-    judged = sent.where("bucket >= 0").select("bucket", "places", "strings").groupBy("bucket").applyInArrow(lambda t: judge_bucket(t, width), spans)
-    return judged.union(sent.where("bucket < 0").select("id", "version", "first", "last"))
+    sent = df.select("id", "version", "text").mapInArrow(send, RUNS)
+    return sent.groupBy("bucket").applyInArrow(lambda t: judge_bucket(t, width), "id long, version long, first int, last int")
 
 
 def without_spans(rows: pa.StructArray) -> list:
