@@ -5,8 +5,9 @@ a run of marks, a run of white space), which never merge with each other. Within
 a pretoken, the merge list decides how far to the right a token can depend on:
 that number of bytes is worked out once from the list. A token is emitted as
 soon as so many bytes are known after its start, so even a pretoken of any
-length passes through a small window. Short pretokens are remembered in a
-cache of bounded size.
+length passes through a small window. Short words are remembered in a cache of
+bounded size; the new ones of a block of text are merged together, one rule of
+every word at a time.
 
 Decoding joins the tokens' bytes and turns them into text with an incremental
 UTF-8 decoder, which holds at most one unfinished character.
@@ -18,9 +19,8 @@ import codecs
 import hashlib
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +31,12 @@ from pyspark.sql import types as T
 from pharmalloc.llm import arrays
 
 TOKENIZER = "byte_bpe_50k.json"
-CACHE_WORDS = 150_000
+CACHE_WORDS = 300_000
 CHUNK = 1 << 16
 # Pretokens of more characters than this go through the window.
 LONG = 256
+# Characters of text whose new words are merged together.
+BLOCK = 1 << 21
 
 SPACE = r"\t-\r \x85\xa0  -     　"
 # The split pattern of the byte-level vocabulary.
@@ -52,6 +54,16 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
+class Words(dict):
+    """Ids of words by their text, worked out by ``make`` where they are missing."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self.make = make
+
+    def __missing__(self, text: str) -> bytes:
+        return self.make(text)
+
+
 class Bpe:
     """A vocabulary with its merge list, from the JSON text of a ``tokenizers`` file."""
 
@@ -72,7 +84,11 @@ class Bpe:
         self.rank = {(vocab[a], vocab[b]): i for i, (a, b) in enumerate(merges)}
         self.made = [vocab[a + b] for a, b in merges]
         self.lookahead = self.sufficient_lookahead()
-        self.words: dict[str, bytes] = {}
+        # The rules again as arrays: pairs as one number each, in order, with their ranks.
+        pairs = np.array([a * len(self.bytes_of) + b for a, b in self.rank], np.int64)
+        self.rule_order = np.argsort(pairs)
+        self.rule_pairs = pairs[self.rule_order]
+        self.words = Words(self.word)  # by the text after the space that opens a word
         self.pretokens: dict[str, bytes] = {}
         self.at_special = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 
@@ -111,6 +127,48 @@ class Bpe:
                 ranks[i] = rank((parts[i], parts[i + 1]), none)
         return parts
 
+    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's rule; the number of rules where there is none."""
+        pairs = left * len(self.bytes_of) + right
+        at = np.minimum(np.searchsorted(self.rule_pairs, pairs), len(self.rule_pairs) - 1)
+        return np.where(self.rule_pairs[at] == pairs, self.rule_order[at], len(self.made))
+
+    def merge_all(self, raws: list[bytes]) -> list[bytes]:
+        """What ``merge`` gives for each of many short byte strings, none of them empty, as 32-bit integers."""
+        if not raws:
+            return []
+        none, made = len(self.made), np.array([*self.made, 0])
+        size = np.fromiter(map(len, raws), np.int64, len(raws))
+        parts = np.array(self.single)[np.frombuffer(b"".join(raws), np.uint8)]
+        word, out = np.arange(len(raws)), [b""] * len(raws)
+        ranks = np.append(self.pair_ranks(parts[:-1], parts[1:]), none)
+        ranks[np.cumsum(size) - 1] = none  # the last part of a word has no partner
+        while len(word):
+            first = np.cumsum(size) - size
+            # Rank and place in one number: the least is the lowest rule, furthest left.
+            least = np.minimum.reduceat((ranks << 32) | np.arange(len(ranks)), first)
+            low, at = least >> 32, least & 0xFFFFFFFF
+            ready = low == none
+            if ready.any():
+                ids = parts[np.repeat(ready, size)].astype("<u4").tobytes()
+                end = 4 * np.cumsum(size[ready])
+                for w, a, b in zip(word[ready].tolist(), (end - 4 * size[ready]).tolist(), end.tolist()):
+                    out[w] = ids[a:b]
+            at, low = at[~ready], low[~ready]
+            keep = np.repeat(~ready, size)
+            keep[at + 1] = False
+            parts[at] = made[low]
+            ends = np.repeat(first + size - 1, size)[at] == at + 1
+            place = np.cumsum(keep) - 1
+            word, size = word[~ready], size[~ready] - 1
+            parts, ranks, at = parts[keep], ranks[keep], place[at]
+            follows = at[~ends]
+            ranks[at[ends]] = none
+            ranks[follows] = self.pair_ranks(parts[follows], parts[follows + 1])
+            before = at[at > np.cumsum(size) - size]
+            ranks[before - 1] = self.pair_ranks(parts[before - 1], parts[before])
+        return out
+
     def settled(self, raw: bytes, final: bool) -> tuple[list[int], int]:
         """The tokens of ``raw`` that no later byte can change, and how many bytes they take."""
         out, done, window = [], 0, 4 * self.lookahead
@@ -142,21 +200,38 @@ class Bpe:
         return ids
 
     def word(self, text: str) -> bytes:
-        ids = b"".join(map(self.pretoken, PRETOKEN.findall(text)))
+        """The ids of a space and the text after it, which holds no further word."""
+        ids = b"".join(map(self.pretoken, PRETOKEN.findall(" " + text)))
         if len(text) <= LONG:
             if len(self.words) >= CACHE_WORDS:
                 self.words.clear()
             self.words[text] = ids
         return ids
 
+    def learn(self, texts: Iterable[str]) -> None:
+        """Puts the short words of some texts into the cache, merging the new ones together."""
+        seen: set[str] = set()
+        for text in texts:
+            seen.update(split_words(text)[1:])
+        if len(self.words) >= CACHE_WORDS:
+            self.words.clear()
+            self.pretokens.clear()
+        new = [w for w in seen.difference(self.words) if len(w) < LONG]
+        if not new:
+            return
+        # No pretoken reaches over a space that opens a word, so all words are cut at once.
+        pretokens = PRETOKEN.findall(" " + " ".join(new))
+        fresh = list(set(pretokens).difference(self.pretokens))
+        self.pretokens.update(zip(fresh, self.merge_all([p.encode() for p in fresh])))
+        ids = list(map(self.pretokens.__getitem__, pretokens))
+        last = np.searchsorted(running_lengths(pretokens), running_lengths(new) + np.arange(1, len(new) + 1))
+        ends, whole = running_lengths(ids)[last].tolist(), b"".join(ids)
+        self.words.update(zip(new, map(whole.__getitem__, map(slice, [0, *ends], ends))))
+
     def complete(self, text: str) -> bytes:
         """The ids of text that starts and ends between two pretokens."""
-        parts = CUT.split(text) if ODD_SPACE.search(text) else text.split(" ")
-        known, out = self.words.get, [self.word(parts[0])]
-        for part in parts[1:]:
-            key = " " + part
-            out.append(known(key) or self.word(key))
-        return b"".join(out)
+        first, *rest = split_words(text)
+        return b"".join([*map(self.pretoken, PRETOKEN.findall(first)), *map(self.words.__getitem__, rest)])
 
     def last_cut(self, text: str) -> int:
         """Where the last pretoken that a space opens begins; 0 if none does."""
@@ -174,6 +249,7 @@ class Bpe:
                 rest, run, raw, ids = self.follow(rest, run, raw)
                 yield ids
             if run is None and (cut := self.last_cut(rest)):
+                self.learn([rest[:cut]])
                 yield self.complete(rest[:cut])
                 rest = rest[cut:]
             if run is None and len(rest) > CHUNK:
@@ -212,6 +288,21 @@ class Bpe:
             return self.complete(text) if text else b""
         return b"".join(self.stream(text[i : i + CHUNK] for i in range(0, len(text), CHUNK)))
 
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[tuple[str, bytes]]:
+        """Every text with its ids, in order. Null counts as empty."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= BLOCK:
+                yield from self.encode_block(held)
+                held, size = [], 0
+        yield from self.encode_block(held)
+
+    def encode_block(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
+        self.learn(t for t in texts if len(t) <= CHUNK)
+        return ((t, self.encode(t)) for t in texts)
+
     def decode(self, ids: bytes, step: int = CHUNK) -> Iterator[str]:
         """The text of ids, piece by piece; bytes that are no UTF-8 become U+FFFD."""
         decoder, numbers = codecs.getincrementaldecoder("utf-8")("replace"), np.frombuffer(ids, "<u4")
@@ -220,6 +311,15 @@ class Bpe:
         yield decoder.decode(b"", final=True)
 
 
+def split_words(text: str) -> list[str]:
+    """The text before the first space that opens a word, and what follows each of them."""
+    return CUT.split(text) if ODD_SPACE.search(text) else text.split(" ")
+
+
+def running_lengths(parts: list) -> np.ndarray:
+    return np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+
+
 @cache
 def loaded(source: str) -> Bpe:
     """The vocabulary of a file's text, built once per Python worker."""
@@ -237,7 +337,7 @@ def encode_columns(df: DataFrame, source: str, text: str = "text", keep: list[st
 
     def encode(texts: pa.Array) -> list[list]:
         bpe = loaded(source)
-        return [[bpe.encode(t.as_py() or "") for t in texts]]
+        return [[ids for _, ids in bpe.encode_all(t.as_py() for t in texts)]]
 
     return arrays.add_columns(df, text, [T.StructField("ids", T.BinaryType())], encode, keep)
 
@@ -250,9 +350,8 @@ def round_trip(df: DataFrame, source: str, text: str = "text", keep: list[str] |
 
     def digest(texts: pa.Array) -> list[list]:
         bpe, rows = loaded(source), []
-        for t in texts:
-            whole = t.as_py() or ""
-            ids, seen = bpe.encode(whole), hashlib.sha256()
+        for whole, ids in bpe.encode_all(t.as_py() for t in texts):
+            seen = hashlib.sha256()
             for part in bpe.decode(ids):
                 seen.update(part.encode())
             same = seen.digest() == hashlib.sha256(whole.encode()).digest()
