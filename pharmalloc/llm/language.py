@@ -125,10 +125,11 @@ def fit(df: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_i
     """
     arrays.ship_code(df.sparkSession)
     known = df.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    order = Window.partitionBy(lang).orderBy(F.xxhash64(key), key)
-    chosen = (
-        known.select(key, lang).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE_PER_LANGUAGE)
-    )
+    # The first of each part, then the first of those: no task ranks all texts of a common language.
+    chosen = known.select(key, lang, F.pmod(F.xxhash64(key, F.lit("part")), F.lit(256)).alias("_part"))
+    for group in ([lang, "_part"], [lang]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64(key), key)
+        chosen = chosen.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE_PER_LANGUAGE)
     # Bounded by the number of languages times the sample size.
     sample = known.select(key, F.col(text).alias("text")).join(F.broadcast(chosen.select(key, F.col(lang).alias("lang"))), key)
 
