@@ -7,6 +7,9 @@ Equal strings have equal anchors, so
 - a run whose anchor occurs nowhere else repeats nothing;
 - where all runs of an anchor have the same bytes, all of them repeat. This
   settles whole copies by counting alone, however many there are;
+- where an anchor has very many differing runs, as at the edge of a passage that
+  a large part of all texts share, their strings are counted one by one, spread
+  by content, so that no task has to hold them all;
 - the other runs, mostly at the edges of copied passages, are sent to the
   anchor's bucket, whose suffixes are sorted in two stages. Suffixes smaller than
   their successor are sorted directly. The others follow from them in one scan
@@ -32,6 +35,8 @@ WIDTH = 200
 GRAM = 32
 # Sorting takes about two hundred times the bytes of a bucket.
 BUCKET_BYTES = 1 << 19
+# An anchor with more differing runs than this is settled by counting its strings.
+MANY_RUNS = 1000
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -131,9 +136,10 @@ def repeated_spans(df: DataFrame, width: int = WIDTH) -> DataFrame:
     kept = spark.read.parquet(f"{folder}/anchors")
     each = kept.select(F.explode(F.arrays_zip("lows", "contents")).alias("run")).select("run.*")
     shared = each.groupBy("lows").agg(F.count(F.lit(1)).alias("n"), (F.min("contents") != F.max("contents")).alias("mixed")).where("n > 1")
-    places = kept.select("id", "version", F.posexplode("lows").alias("place", "lows")).join(shared.select("lows", "mixed"), "lows")
+    shared = shared.withColumn("many", F.col("mixed") & (F.col("n") > MANY_RUNS))
+    places = kept.select("id", "version", F.posexplode("lows").alias("place", "lows")).join(shared.select("lows", "mixed", "many"), "lows")
     # At most as many as the document has runs.
-    marks = places.groupBy("id", "version").agg(F.collect_list(F.struct("place", "mixed")).alias("marks"))
+    marks = places.groupBy("id", "version").agg(F.collect_list(F.struct("place", "mixed", "many")).alias("marks"))
     marked = df.join(marks, ["id", "version"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,14 +148,18 @@ def repeated_spans(df: DataFrame, width: int = WIDTH) -> DataFrame:
             for k, version, text, found in zip(*(batch.column(i) for i in range(4))):
                 raw = np.frombuffer(text.as_py().encode(), np.uint8)
                 _, first, count, low, _ = byte_runs(raw, np.array([0, len(raw)]), width)
-                for m in found.as_py():
+                found = found.as_py()
+                code = arrays.polynomial(raw) if any(m["many"] for m in found) else None
+                for m in found:
                     i = m["place"]
                     a, b = int(first[i]), int(first[i] + count[i] + width - 1)
-                    rows.append((k.as_py(), version.as_py(), a, b, int(low[i]), raw[a:b].tobytes() if m["mixed"] else None))
+                    string = raw[a:b].tobytes() if m["mixed"] and not m["many"] else None
+                    hashes = code(np.arange(a, a + count[i]), width).view(np.int64) if m["many"] else None
+                    rows.append((k.as_py(), version.as_py(), a, b, int(low[i]), string, hashes))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], names=schema.names)
 
-    runs = "id long, version long, first int, last int, anchor long, string binary"
+    runs = "id long, version long, first int, last int, anchor long, string binary, hashes array<long>"
     schema = arrays.to_arrow_schema(T.StructType.fromDDL(runs))
     marked.select("id", "version", "text", "marks").mapInArrow(send, runs).write.option("compression", "zstd").parquet(f"{folder}/runs")
     sent = spark.read.parquet(f"{folder}/runs")
@@ -164,7 +174,12 @@ def repeated_spans(df: DataFrame, width: int = WIDTH) -> DataFrame:
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(max(8, size // BUCKET_BYTES))).alias("bucket")
     spans = "id long, version long, first int, last int"
     judged = unsure.select("id", "version", "first", "string", bucket).groupBy("bucket").applyInArrow(judge, spans)
-    return judged.union(sent.where("string is null").select("id", "version", "first", "last"))
+    settled = sent.where("string is null and hashes is null").select("id", "version", "first", "last")
+    single = sent.where("hashes is not null").select("id", "version", "first", F.posexplode("hashes").alias("step", "hash"))
+    twice = single.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    start = F.col("first") + F.col("step")
+    counted = single.join(twice, "hash").select("id", "version", start.alias("first"), (start + width).alias("last"))
+    return judged.union(settled).union(counted)
 
 
 def without_spans(rows: pa.StructArray) -> list[list]:

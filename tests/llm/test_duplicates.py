@@ -78,7 +78,9 @@ def test_shared_passages(docs):
     assert passages.remove_repeats(docs.limit(0)).count() == 0
 
 
-def test_suffix_order_and_repeated_bytes(docs):
+@pytest.mark.parametrize("many", [suffixes.MANY_RUNS, 1])
+def test_suffix_order_and_repeated_bytes(docs, monkeypatch, many):
+    monkeypatch.setattr(suffixes, "MANY_RUNS", many)
     rng = np.random.default_rng(1)
     for n, top in ((1, 2), (7, 1), (300, 2), (400, 256)):
         x = rng.integers(0, top, n).astype(np.uint8)
