@@ -5,12 +5,12 @@ the smallest hash in it. Neighbouring strings mostly share theirs, and form a ru
 Equal strings have equal anchors, so
 
 - a run whose anchor occurs nowhere else repeats nothing;
-- where all runs of an anchor have the same bytes, all of them repeat. This
-  settles whole copies by counting alone, however many there are;
+- runs with the same bytes all repeat. This settles whole copies by counting
+  alone, however many there are, and one of them stands for all in what follows;
 - where an anchor has very many differing runs, as at the edge of a passage that
   a large part of all texts share, their strings are counted one by one, spread
   by content, so that no task has to hold them all;
-- the other runs, mostly at the edges of copied passages, are sent to the
+- the other differing runs, mostly at the edges of copied passages, are sent to the
   anchor's bucket, whose suffixes are sorted in two stages. Suffixes smaller than
   their successor are sorted directly. The others follow from them in one scan
   over the first bytes, smallest first. Neighbours in that order with a common
@@ -134,12 +134,20 @@ def repeated_spans(df: DataFrame, width: int = WIDTH) -> DataFrame:
     longs = T.ArrayType(T.LongType())
     arrays.add_columns(df, "text", [T.StructField("lows", longs), T.StructField("contents", longs)], anchors, ["id", "version"]).write.parquet(f"{folder}/anchors")
     kept = spark.read.parquet(f"{folder}/anchors")
-    each = kept.select(F.explode(F.arrays_zip("lows", "contents")).alias("run")).select("run.*")
-    shared = each.groupBy("lows").agg(F.count(F.lit(1)).alias("n"), (F.min("contents") != F.max("contents")).alias("mixed")).where("n > 1")
-    shared = shared.withColumn("many", F.col("mixed") & (F.col("n") > MANY_RUNS))
-    places = kept.select("id", "version", F.posexplode("lows").alias("place", "lows")).join(shared.select("lows", "mixed", "many"), "lows")
+    each = kept.select("id", "version", F.posexplode(F.arrays_zip("lows", "contents")).alias("place", "run")).select("id", "version", "place", "run.*")
+    ticket = F.xxhash64("id", "version", "place")
+    same = each.groupBy("lows", "contents").agg(F.count(F.lit(1)).alias("n"), F.min(ticket).alias("sample"))
+    differing = same.groupBy("lows").agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("runs")).where("runs > 1").select("lows", "kinds")
+    places = each.join(same.join(differing, "lows"), ["lows", "contents"]).select(
+        "id",
+        "version",
+        "place",
+        (F.col("n") > 1).alias("repeated"),
+        ((F.col("kinds") > 1) & (ticket == F.col("sample"))).alias("compare"),
+        (F.col("kinds") > MANY_RUNS).alias("many"),
+    )
     # At most as many as the document has runs.
-    marks = places.groupBy("id", "version").agg(F.collect_list(F.struct("place", "mixed", "many")).alias("marks"))
+    marks = places.groupBy("id", "version").agg(F.collect_list(F.struct("place", "repeated", "compare", "many")).alias("marks"))
     marked = df.join(marks, ["id", "version"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,13 +157,17 @@ def repeated_spans(df: DataFrame, width: int = WIDTH) -> DataFrame:
                 raw = np.frombuffer(text.as_py().encode(), np.uint8)
                 _, first, count, low, _ = byte_runs(raw, np.array([0, len(raw)]), width)
                 found = found.as_py()
-                code = arrays.polynomial(raw) if any(m["many"] for m in found) else None
+                code = arrays.polynomial(raw) if any(m["compare"] and m["many"] for m in found) else None
                 for m in found:
                     i = m["place"]
                     a, b = int(first[i]), int(first[i] + count[i] + width - 1)
-                    string = raw[a:b].tobytes() if m["mixed"] and not m["many"] else None
-                    hashes = code(np.arange(a, a + count[i]), width).view(np.int64) if m["many"] else None
-                    rows.append((k.as_py(), version.as_py(), a, b, int(low[i]), string, hashes))
+                    run = (k.as_py(), version.as_py(), a, b, int(low[i]))
+                    if m["repeated"]:
+                        rows.append((*run, None, None))
+                    if m["compare"] and m["many"]:
+                        rows.append((*run, None, code(np.arange(a, a + count[i]), width).view(np.int64)))
+                    elif m["compare"]:
+                        rows.append((*run, raw[a:b].tobytes(), None))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], names=schema.names)
 
