@@ -9,6 +9,8 @@ checkpoint folder (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -491,28 +493,46 @@ def _empty_estimates(spark: SparkSession) -> DataFrame:
 
 
 def process_archives(
-    spark: SparkSession, d: StagedData, keys: list[tuple[str, str]], name: str, root: str | None = None
+    spark: SparkSession,
+    d: StagedData,
+    keys: list[tuple[str, str]],
+    name: str,
+    root: str | None = None,
+    unusable: list[tuple[str, str | None, str]] | None = None,
 ) -> DataFrame:
     """Runs the quarterly job for the given (archive_key, quarter) pairs, oldest first, as one plan.
 
-    Every archive gets an ``In Progress`` event first and a closing event at
-    the end: ``Success``, or ``Failed`` with the reason. If any step raises (a
-    sink that cannot be written, for example), every archive of the run is
-    recorded as ``Failed`` with the error text and the error propagates.
+    Every archive gets a run of its own: an ``In Progress`` event and a closing
+    one, ``Success`` or ``Failed`` with the reason. A closing event applies to
+    the latest run of its quarter, so only the first archive of each quarter is
+    opened before the work; the others' runs are opened and closed after it, in
+    order. ``unusable`` archives (key, quarter, reason) get a failed run. If any
+    step raises (a sink that cannot be written, for example), every archive of
+    the run is recorded as ``Failed`` with the error text and the error propagates.
     """
     root = root or run_folder(spark, name)
-    events_path = f"{root}/run_events"
-    first_id = _next_event_id(d)
-    opened = [(first_id + i, q, runs.START, None, batch.now(), k) for i, (k, q) in enumerate(keys)]
-    batch.append_events(batch.run_events_frame(spark, opened), events_path)
+    event_ids = count(_next_event_id(d))
+
+    def record(events: list[tuple[str, str | None, str, str | None]]) -> None:
+        if events:
+            rows = [(next(event_ids), q, status, message, batch.now(), k) for k, q, status, message in events]
+            batch.append_events(batch.run_events_frame(spark, rows), f"{root}/run_events")
+
+    opened: dict[str, str] = {}
+    for k, q in keys:
+        opened.setdefault(q, k)
+    failures = [((k, q, runs.START, None), (k, q, "Failed", reason)) for k, q, reason in unusable or []]
+    record([event for pair in failures for event in pair] + [(k, q, runs.START, None) for q, k in opened.items()])
+    if not keys:
+        return _empty_estimates(spark)
 
     def close(statuses: dict[str, tuple[str, str]]) -> None:
-        closed = batch.now()
-        rows = [
-            (first_id + len(keys) + i, q, *statuses[k], closed, k)
-            for i, (k, q) in enumerate(keys)
-        ]
-        batch.append_events(batch.run_events_frame(spark, rows), events_path)
+        events = []
+        for k, q in keys:
+            if opened[q] != k:
+                events.append((k, q, runs.START, None))
+            events.append((k, q, *statuses[k]))
+        record(events)
 
     try:
         chosen = spark.createDataFrame([(k,) for k, _ in keys], "archive_key string")
@@ -559,13 +579,13 @@ def latest_archive_run(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("archive_key", quarter_label("archive_key").alias("quarter"))
         .first()
     )
-    if top is None or top["quarter"] is None:
+    if top is None:
         return _empty_estimates(spark)
     present = batch.member_status(d.lines.where(F.col("archive_key") == top["archive_key"])).first()
-    if present is None or present["members_present"] < len(SPECS):
-        failed = [(_next_event_id(d), top["quarter"], "Failed", "archive lacks a member", batch.now(), top["archive_key"])]
-        batch.append_events(batch.run_events_frame(spark, failed), f"{run_folder(spark, 'latest-run')}/run_events")
-        return _empty_estimates(spark)
+    complete = present is not None and present["members_present"] == len(SPECS)
+    if top["quarter"] is None or not complete:
+        reason = "archive lacks a member" if top["quarter"] else "archive has no quarter label"
+        return process_archives(spark, d, [], "latest-run", unusable=[(top["archive_key"], top["quarter"], reason)])
     return process_archives(spark, d, [(top["archive_key"], top["quarter"])], "latest-run")
 
 
@@ -586,18 +606,10 @@ def _backfill(spark: SparkSession, d: StagedData, only: DataFrame | None, name:
     )
     # The archive list is catalog metadata, one row per archive.
     archives = listed.collect()
-    unusable = [r for r in archives if not r["usable"]]
-    if unusable:
-        first_id = _next_event_id(d)
-        failed = [
-            (first_id + i, r["quarter"], "Failed", "not a labelled .zip archive with all eight members", batch.now(), r["archive_key"])
-            for i, r in enumerate(unusable)
-        ]
-        batch.append_events(batch.run_events_frame(spark, failed), f"{run_folder(spark, name + '-rejected')}/run_events")
+    reason = "not a labelled .zip archive with all eight members"
+    unusable = [(r["archive_key"], r["quarter"], reason) for r in archives if not r["usable"]]
     keys = [(r["archive_key"], r["quarter"]) for r in archives if r["usable"]]
-    if not keys:
-        return _empty_estimates(spark)
-    return process_archives(spark, d, keys, name)
+    return process_archives(spark, d, keys, name, unusable=unusable)
 
 
 def backfill_landing_archives(spark: SparkSession, data_dir: str) -> DataFrame:
