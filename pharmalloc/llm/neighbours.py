@@ -9,6 +9,10 @@ centre, the one that shares most buckets with others, so candidates grow with
 the documents and not with the square of a group. Every candidate is confirmed on
 the full shingle sets, and linked documents are gathered into components.
 
+Members can be similar to each other but not to a centre, as in a large family made
+from one template. So where a bucket's members are not all in one component
+afterwards, all its pairs are compared, a block of shingle sets with another at a time.
+
 Copies of one shingle set are one node from the start.
 """
 
@@ -28,6 +32,10 @@ from pharmalloc.session import run_folder
 BANDS, BAND_BINS = 25, 6
 BINS = BANDS * BAND_BINS
 STARS = 3
+# Most documents and shingles, on average, in one part of a bucket whose pairs are all compared.
+PART_SETS, PART_SHINGLES = 500, 500_000
+# Shingles that are compared at once.
+COLUMNS = 4096
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -159,6 +167,74 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         state = after
 
 
+def packed_sets(texts: pa.Array, size: int) -> list:
+    """The shingle hashes of every text as bytes."""
+    out = []
+    for _, _, raw, at in arrays.slices(texts):
+        hashes, first = shingle_sets(raw, at, size)
+        out += [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+    return [out]
+
+
+def compare_parts(table: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) between the components of similar sets, from all pairs across two parts or within one.
+
+    Each component is linked with the smallest it reaches, so links do not grow with the pairs.
+    """
+    component, part = table["component_id"].to_numpy(), table["part"].to_numpy()
+    sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
+    count = np.array([len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # What one set alone has is in no intersection.
+    number = np.cumsum(holders > 1) - 1
+    shared = holders[column] > 1
+    row, column = np.repeat(np.arange(len(sets)), count)[shared], number[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
+    both = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - start)), np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        both += has[left] @ has[right].T
+    both = both.astype(np.int64)
+    linked = 100 * both >= percent * (count[left][:, None] + count[right] - both)
+    top = np.iinfo(component.dtype).max
+    low, before = component.copy(), None
+    while before is None or (low != before).any():
+        before = low.copy()
+        low[left] = np.minimum(low[left], np.where(linked, low[right], top).min(1))
+        low[right] = np.minimum(low[right], np.where(linked, low[left][:, None], top).min(0))
+    return pa.table({"a": low, "b": component}).filter(pa.array(low != component))
+
+
+def remaining_links(bands: DataFrame, reached: DataFrame, texts: DataFrame, folder: str, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between components that share a bucket, from all pairs of its members.
+
+    ``bands`` has id, n_shingles and band, ``reached`` the components found so far.
+    Large buckets are dealt into parts, and every two parts meet in a group of their own.
+    """
+    known = bands.join(reached, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART_SETS, F.sum("n_shingles") / PART_SHINGLES)).cast("int")
+    buckets = known.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"), parts.alias("parts"),
+        F.min("component_id").alias("low"), F.max("component_id").alias("high"),
+    )
+    # Two members have met as member and centre. Of buckets with the same members one is enough.
+    buckets = buckets.where("n > 2 and low < high").groupBy("n", "members", "parts").agg(F.min("band").alias("band"))
+    dealt = known.join(buckets, "band").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    dealt.select("band", "id", "component_id", "part", "parts").write.parquet(f"{folder}/remaining")
+    dealt = bands.sparkSession.read.parquet(f"{folder}/remaining")
+    sets = texts.join(dealt.select("id").distinct(), "id")
+    sets = arrays.add_columns(sets, "text", [T.StructField("shingles", T.BinaryType())], partial(packed_sets, size=size), ["id"])
+    # A part meets every other one, and itself.
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = met.select("band", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "id", "component_id", "part")
+    kind = reached.schema["component_id"].dataType.simpleString()
+    return met.join(sets, "id").groupBy("band", "one", "two").applyInArrow(lambda t: compare_parts(t, percent), f"a {kind}, b {kind}").distinct()
+
+
 def find_groups(df: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:
     """For every row: key, n_shingles, component_id (the smallest key it is linked with) and kept.
 
@@ -171,13 +247,17 @@ def find_groups(df: DataFrame, text: str = "text", key: str = "doc_id", size: in
     narrow = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
     arrays.add_columns(narrow, "text", fields, partial(sketch, size=size), ["id"]).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
-    sets = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("node"), F.min("bands").alias("bands"))
-    stars(sets.select(F.col("node").alias("id"), F.explode("bands").alias("band"))).write.parquet(f"{folder}/candidates")
+    sets = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("node"), F.min("bands").alias("bands"), F.min("n_shingles").alias("n_shingles"))
+    bands = sets.select(F.col("node").alias("id"), "n_shingles", F.explode("bands").alias("band"))
+    stars(bands.select("id", "band")).write.parquet(f"{folder}/candidates")
     pairs = spark.read.parquet(f"{folder}/candidates")
     pairs = pairs.join(narrow.withColumnsRenamed({"id": "a", "text": "ta"}), "a").join(narrow.withColumnsRenamed({"id": "b", "text": "tb"}), "b")
     pairs = pairs.select("a", "b", F.struct(F.col("ta").alias("a"), F.col("tb").alias("b")).alias("texts"))
     same = arrays.add_columns(pairs, "texts", [T.StructField("same", T.BooleanType())], partial(similar, size=size, percent=percent), ["a", "b"])
-    reached = components(same.where("same"), folder).withColumnRenamed("id", "node")
+    reached = components(same.where("same"), folder)
+    rest = remaining_links(bands, reached, narrow, folder, size, percent)
+    links = reached.select(F.col("component_id").alias("a"), F.col("id").alias("b")).union(rest)
+    reached = components(links, f"{folder}/all").withColumnRenamed("id", "node")
     members = sketches.select("id", "n_shingles", "set_id").join(sets.select("set_id", "node"), "set_id", "left")
     out = members.join(reached, "node", "left")
     component = F.coalesce("component_id", "node", "id")

@@ -68,6 +68,28 @@ def test_near_copies(docs):
     assert neighbours.find_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_in_a_large_family(spark, monkeypatch):
+    """Made-up family of one template: pairs are similar, but not to the other members."""
+    monkeypatch.setattr(neighbours, "PART_SETS", 60)
+    rng, rows = random.Random(5), []
+    template = [f"t{i}" for i in range(1000)]
+    for pair in range(100):
+        own = list(template)
+        for k in rng.sample(range(1000), 20):
+            own[k] = f"p{pair}k{k}"
+        for n in range(2):
+            twin = list(own)
+            for k in rng.sample(range(1000), 48):
+                twin[k] = f"p{pair}n{n}k{k}"
+            rows.append((2 * pair + n, " ".join(twin)))
+    sets = [set(t.split()) for _, t in rows]
+    close = {(a, b) for b in range(200) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert close == {(a, a + 1) for a in range(0, 200, 2)}
+    family = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in neighbours.find_groups(family, size=1, percent=80).collect()}
+    assert got == {i: i - i % 2 for i in range(200)}
+
+
 def test_shared_passages(docs):
     words = {i: SPLIT.findall(t or "") for i, t in built_texts()}
     seen, want = {}, []
