@@ -4,10 +4,11 @@ Rules decide part of the pages outright. Whether a rule blocks a page is that
 page's labelled outcome, and from these every host gets a reputation: the share
 of its pages that are blocked. A host with few pages tells little, so its share
 is shrunk towards that of its registered domain, which is shrunk towards its
-public suffix, which is shrunk towards all pages. Each level's beta prior has a
+public suffix, which is shrunk towards the mean of all suffixes. Each level's beta prior has a
 weight estimated from how widely shares differ below it. A page without a rule
 is blocked when the posterior says with some confidence that most of its host's
-pages deserve it.
+pages deserve it. Where no page under its public suffix has a rule, nothing speaks
+for blocking, and it is allowed.
 
 All of it is DataFrame expressions: two passes over the URLs, one small table
 of counts per host.
@@ -85,21 +86,25 @@ def shrunk(counts: DataFrame) -> DataFrame:
 
 
 def reputations(labelled: DataFrame) -> DataFrame:
-    """The posterior (a, b) of every host. ``labelled`` has host and ``blocked``, null where unlabelled.
+    """The posterior (a, b) of every host, and whether any page under its suffix is labelled.
+
+    ``labelled`` has host and ``blocked``, null where unlabelled.
 
     A host without labelled pages keeps its domain's, suffix's or the overall
     mean with the weight of the prior alone. Without any label at all the
-    overall mean is one half of two pages.
+    overall mean is one half.
     """
     counts = lambda df, *keys: df.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     hosts = labelled.groupBy("host").agg(F.count("blocked").alias("n"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("k"))
     domain, suffix = levels(F.col("host"))
     hosts = hosts.withColumns({"domain": domain, "suffix": suffix})
     mean = (F.col("a") / (F.col("a") + F.col("b"))).alias("prior")
-    overall = hosts.agg(((F.coalesce(F.sum("k"), F.lit(0)) + 1) / (F.coalesce(F.sum("n"), F.lit(0)) + 2)).alias("prior"))
-    suffixes = shrunk(counts(hosts, "suffix").join(F.broadcast(overall), F.lit(True)))
-    domains = shrunk(counts(hosts, "domain", "suffix").join(suffixes.select("suffix", mean), "suffix"))
-    return shrunk(hosts.join(domains.select("domain", mean), "domain")).select("host", "a", "b")
+    # Pages of one suffix agree, so every suffix counts alike, however many labelled pages it has.
+    labelled_suffixes = counts(hosts, "suffix").where("n > 0")
+    overall = labelled_suffixes.agg(F.coalesce(F.avg((F.col("k") + 1) / (F.col("n") + 2)), F.lit(0.5)).alias("prior"))
+    suffixes = shrunk(counts(hosts, "suffix").withColumn("informed", F.col("n") > 0).join(F.broadcast(overall), F.lit(True)))
+    domains = shrunk(counts(hosts, "domain", "suffix").join(suffixes.select("suffix", mean, "informed"), "suffix"))
+    return shrunk(hosts.join(domains.select("domain", mean, "informed"), "domain")).select("host", "a", "b", "informed")
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url: str = "url", confidence: float = CONFIDENCE) -> DataFrame:
@@ -109,17 +114,17 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url: str =
     ``://``, has an empty host and path, fits no rule and shares one reputation
     with its like.
     """
-    rest = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "_ruled", "_a", "_b")]
+    rest = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "_ruled", "_a", "_b", "_informed")]
     located = pages.select(*rest, host_of(pages[url]).alias("host"), path_of(pages[url]).alias("path"))
     rule, ruled = first_rule(F.col("host"), F.col("path"), rules)
     ruled_pages = located.withColumns({"rule": rule, "_ruled": ruled})
-    outcome = F.coalesce(F.col("_ruled") == "block", F.lit(False))
-    known = reputations(ruled_pages.select("host", outcome.alias("blocked")))
+    # Null without a rule: such a page is no evidence for either verdict.
+    known = reputations(ruled_pages.select("host", (F.col("_ruled") == "block").alias("blocked")))
     total = F.col("_a") + F.col("_b")
     mean = F.col("_a") / total
     doubt = F.sqrt(mean * (1 - mean) / (total + 1))
-    learned = F.when(mean - confidence * doubt > 0.5, "block").otherwise("allow")
-    joined = ruled_pages.join(known.withColumnsRenamed({"a": "_a", "b": "_b"}), "host", "left")
+    learned = F.when(F.col("_informed") & (mean - confidence * doubt > 0.5), "block").otherwise("allow")
+    joined = ruled_pages.join(known.withColumnsRenamed({"a": "_a", "b": "_b", "informed": "_informed"}), "host", "left")
     return joined.select(*rest, "host", "path", "rule", F.coalesce("_ruled", learned).alias("verdict"), F.round(mean, 6).alias("blocked_share"))
 
 

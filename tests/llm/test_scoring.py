@@ -90,6 +90,15 @@ def test_url_rules_and_reputation(spark):
     assert hosts.judge(pages.limit(0)).count() == 0
 
 
+def test_pages_without_a_rule_are_no_evidence(spark):
+    ruled = [(i, f"http://h{i % 5}.net/es/{i}") for i in range(50)]
+    unruled = [(100 + i, f"http://h{i % 10}.net/en/{i}") for i in range(300)]
+    unknown = [(1000 + i, f"http://h{i}.org/") for i in range(5)]
+    pages = spark.createDataFrame(ruled + unruled + unknown, "page_id long, url string")
+    got = {r.page_id: r.verdict for r in hosts.judge(pages).collect()}
+    assert got == {i: "allow" if i >= 1000 else "block" for i, _ in ruled + unruled + unknown}
+
+
 @pytest.mark.parametrize("rows", [1, 5, 400])
 def test_search_matches_brute_force(spark, rows, monkeypatch):
     monkeypatch.setattr(search, "SHARD_ROWS", 90)
