@@ -9,6 +9,11 @@ each, whether a smaller document has it too.
 Where several documents of one batch hold the same run, only the smallest one's
 travels; the others are decided on the spot. A passage that a third of all
 documents share therefore reaches its bucket once per batch.
+
+Runs of a very common minimiser can still differ at their edges, too many for one
+task. Their windows travel one by one instead, each to a bucket drawn by its
+content, again only the smallest document's of each batch. Equal windows have equal
+minimisers, so all of them take the same way.
 """
 
 from __future__ import annotations
@@ -30,6 +35,10 @@ GRAM = 3
 BATCH_BYTES = 3 << 20
 # Text per bucket; its windows take some thirty times as much memory.
 BUCKET_BYTES = 2 << 20
+# A minimiser with more runs has its windows dealt one by one. Runs are counted in one
+# of SAMPLE documents: the count decides the way that windows take, not the result.
+MANY_RUNS = 4000
+SAMPLE = 16
 _TO_SPACE = dict.fromkeys(range(0x09, 0x0E), " ")
 
 RUNS = "id long, version long, bucket int, places binary, strings binary, first int, last int"
@@ -65,8 +74,31 @@ def window_runs(w: arrays.Words, width: int) -> tuple[np.ndarray, np.ndarray, np
     return start, count, low[start], np.add.reduceat(parts, start)
 
 
-def deal(ids: np.ndarray, versions: np.ndarray, raw: np.ndarray, at: np.ndarray, width: int, buckets: int) -> Iterator[tuple]:
-    """What one batch of texts sends out: packed runs per bucket, and spans of words that are settled already."""
+def common_minimisers(df: DataFrame, width: int) -> np.ndarray:
+    """The minimisers, sorted, of more than about ``MANY_RUNS`` runs in the texts of ``df``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, raw, at in arrays.slices(batch.column(0), BATCH_BYTES):
+                low, n = np.unique(window_runs(arrays.words(raw, at), width)[2], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(low.view(np.int64)), pa.array(n.astype(np.int64))], names=["low", "n"])
+
+    sample = df.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0).select("text").mapInArrow(count, "low long, n long")
+    # Fewer than one for every MANY_RUNS runs.
+    rows = sample.groupBy("low").agg(F.sum("n").alias("n")).where(F.col("n") * SAMPLE > MANY_RUNS).select("low").collect()
+    return np.sort(np.array([r.low for r in rows], np.int64).view(np.uint64))
+
+
+def joined_spans(keys: np.ndarray, word: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, first word, end) of the spans that windows at ``word`` cover, neighbours in one; sorted by key and word."""
+    opens = np.ones(len(word), bool)
+    opens[1:] = (np.diff(word) != 1) | (keys[1:] != keys[:-1])
+    closes = np.append(opens[1:], True)[: len(word)]
+    return keys[opens], word[opens], word[closes] + width
+
+
+def deal(ids: np.ndarray, versions: np.ndarray, raw: np.ndarray, at: np.ndarray, width: int, buckets: int, common: np.ndarray) -> Iterator[tuple]:
+    """What one batch of texts sends out, per bucket: packed runs, single windows of ``common`` minimisers, and settled spans of words."""
     w = arrays.words(raw, at)
     start, count, low, content = window_runs(w, width)
     if not len(start):
@@ -78,9 +110,12 @@ def deal(ids: np.ndarray, versions: np.ndarray, raw: np.ndarray, at: np.ndarray,
     lead = ids[owner[order]][np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
     settled = order[ids[owner[order]] > lead]
     word = start - w.first[owner]
+    single = np.isin(low, common)
+    settled = settled[~single[settled]]
+    yield from deal_windows(ids, versions, w, start[single], count[single], width, buckets)
     for i in settled:
         yield int(ids[owner[i]]), int(versions[owner[i]]), int(i % buckets), None, None, int(word[i]), int(word[i] + count[i] + width - 1)
-    send = np.ones(len(start), bool)
+    send = ~single
     send[settled] = False
     send = np.flatnonzero(send)
     bucket = (arrays.mix(low[send]) % np.uint64(buckets)).astype(np.int64)
@@ -95,6 +130,42 @@ def deal(ids: np.ndarray, versions: np.ndarray, raw: np.ndarray, at: np.ndarray,
             yield None, None, int(arrays.mix(low[part[:1]])[0] % np.uint64(buckets)), pack(places.T.tobytes()), pack(strings), None, None
 
 
+def deal_windows(ids: np.ndarray, versions: np.ndarray, w: arrays.Words, start: np.ndarray, count: np.ndarray, width: int, buckets: int) -> Iterator[tuple]:
+    """The windows of some runs, each to the bucket of its content, and spans of those that a smaller document of the batch has too."""
+    if not len(start):
+        return
+    at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    whole, owner = arrays.ngrams(w.hash, width)[at], w.row[at]
+    order = np.lexsort((ids[owner], whole))
+    new = np.ones(len(order), bool)
+    new[1:] = whole[order[1:]] != whole[order[:-1]]
+    smallest = ids[owner[order]][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    known = np.sort(order[ids[owner[order]] > smallest])
+    for row, first, last in zip(*joined_spans(owner[known], at[known] - w.first[owner[known]], width)):
+        yield int(ids[row]), int(versions[row]), int((row + first) % buckets), None, None, int(first), int(last)
+    # Of one document's equal windows all travel: each is a place to cut.
+    send = np.setdiff1d(np.arange(len(at)), known)
+    bucket = (arrays.mix(whole[send]) % np.uint64(buckets)).astype(np.int64)
+    send, bucket = send[np.argsort(bucket, kind="stable")], np.sort(bucket)
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for part, place in zip(np.split(send, np.flatnonzero(np.diff(bucket)) + 1), np.unique(bucket)):
+        row = owner[part]
+        places = np.stack([ids[row], versions[row], at[part] - w.first[row], whole[part].view(np.int64)]).astype("<i8")
+        yield None, None, int(place), pack(places.tobytes()), None, None, None
+
+
+def judge_windows(table: pa.Table, width: int) -> dict:
+    """The spans covered by single windows that a smaller document has too."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    ids, versions, word, whole = np.concatenate([np.frombuffer(unpack(p.as_py()), "<i8").reshape(4, -1) for p in table["places"]], 1)
+    order = np.lexsort((ids, whole))
+    new = np.ones(len(order), bool)
+    new[1:] = whole[order[1:]] != whole[order[:-1]]
+    smallest = ids[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    hit = order[ids[order] > smallest]
+    return {"id": ids[hit], "version": versions[hit], "first": word[hit].astype(np.int32), "last": (word[hit] + width).astype(np.int32)}
+
+
 def judge_bucket(table: pa.Table, width: int) -> pa.Table:
     """The spans of words, in one bucket's runs, covered by windows that a smaller document has too.
 
@@ -102,6 +173,10 @@ def judge_bucket(table: pa.Table, width: int) -> pa.Table:
     """
     settled = table.filter(pc.is_null(table["places"])).select(["id", "version", "first", "last"])
     table = table.filter(pc.is_valid(table["places"]))
+    single = table.filter(pc.is_null(table["strings"]))
+    if len(single):
+        settled = pa.concat_tables([settled, pa.table(judge_windows(single, width), settled.schema)])
+    table = table.filter(pc.is_valid(table["strings"]))
     if not len(table):
         return settled
     unpack = zstandard.ZstdDecompressor().decompress
@@ -135,13 +210,14 @@ def repeated_spans(df: DataFrame, width: int = WINDOW) -> DataFrame:
     arrays.ship_code(df.sparkSession)
     size = df.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(8, size // BUCKET_BYTES)
+    common = common_minimisers(df, width)
     schema = arrays.to_arrow_schema(T.StructType.fromDDL(RUNS))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, versions = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             for a, b, raw, at in arrays.slices(batch.column(2), BATCH_BYTES):
-                rows = list(deal(ids[a:b], versions[a:b], raw, at, width, buckets))
+                rows = list(deal(ids[a:b], versions[a:b], raw, at, width, buckets, common))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], names=schema.names)
 

@@ -6,10 +6,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from pharmalloc.llm import bpe, copies, neighbours, packing, passages, suffixes
+from pharmalloc.llm import arrays, bpe, copies, neighbours, packing, passages, suffixes
 
 SCHEMA = "doc_id long, text string, id string, version int"
 SPLIT = re.compile(r"[^\x20\x09-\x0D]+")
@@ -90,7 +91,10 @@ def test_near_copies_in_a_large_family(spark, monkeypatch):
     assert got == {i: i - i % 2 for i in range(200)}
 
 
-def test_shared_passages(docs):
+@pytest.mark.parametrize("many", [passages.MANY_RUNS, 0])
+def test_shared_passages(docs, monkeypatch, many):
+    monkeypatch.setattr(passages, "MANY_RUNS", many)
+    monkeypatch.setattr(passages, "SAMPLE", 2)
     words = {i: SPLIT.findall(t or "") for i, t in built_texts()}
     seen, want = {}, []
     for i, w in words.items():
@@ -100,6 +104,22 @@ def test_shared_passages(docs):
     assert passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_windows_of_a_common_minimiser_are_spread(spark, monkeypatch):
+    """Made-up texts with three words in common and others around them: no bucket gets most of them."""
+    monkeypatch.setattr(passages, "MANY_RUNS", 100)
+    monkeypatch.setattr(passages, "SAMPLE", 1)
+    code = lambda text: int(arrays.ngrams(arrays.words(*arrays.flat(pa.array([text]))).hash, 3)[0])
+    triple = min((f"the {i} words" for i in range(3000)), key=code)
+    own = lambda i, side: " ".join(f"{side}{i}x{k}" for k in range(12))
+    texts = [f"{own(i, 'a')} {triple} {own(i, 'b')}" for i in range(400)]
+    common = passages.common_minimisers(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), 13)
+    assert common.tolist() == [code(triple)]
+    ids, sizes = np.arange(400), {}
+    for _, _, bucket, places, strings, _, _ in passages.deal(ids, ids, *arrays.flat(pa.array(texts)), 13, 50, common):
+        sizes[bucket] = sizes.get(bucket, 0) + len(places) + len(strings or b"")
+    assert max(sizes.values()) < sum(sizes.values()) / 10
+
+
 @pytest.mark.parametrize("many", [suffixes.MANY_RUNS, 1])
 def test_suffix_order_and_repeated_bytes(docs, monkeypatch, many):
     monkeypatch.setattr(suffixes, "MANY_RUNS", many)
