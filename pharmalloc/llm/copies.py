@@ -96,9 +96,17 @@ def find_copies(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataF
 
 
 def drop_copies(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The rows of ``df`` whose text has no copy with a smaller key."""
-    gone = find_copies(df, text, key).where("not kept").select(key).distinct()
-    return df.join(gone, key, "left_anti").select(df.columns)
+    """The rows of ``df`` whose text has no copy with a smaller key. Of rows that repeat key and text, one stays."""
+    spark = df.sparkSession
+    folder = run_folder(spark, "copies")
+    find_copies(df, text, key).select(key, "kept", F.col("text_sha256").alias("_digest")).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    keys = found.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.bool_and("kept").alias("kept"))
+    once = df.join(keys.where("n > 1 or not kept").select(key), key, "left_anti").select(df.columns)
+    # A key of several rows does not tell which of its texts is a copy.
+    several = df.join(keys.where("n > 1").select(key), key, "left_semi").withColumn("_digest", F.sha2(normalized(F.col(text)), 256))
+    first = several.join(found.where("kept").select(key, "_digest"), [key, "_digest"], "left_semi").dropDuplicates([key, "_digest"])
+    return once.unionByName(first.select(df.columns))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

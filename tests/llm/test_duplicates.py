@@ -47,6 +47,12 @@ def test_copies(spark, docs):
     assert copies.build_index(docs, capacity=5).select("bucket").distinct().count() > 4
 
 
+def test_copies_with_repeated_keys(spark):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (3, "c"), (3, "c"), (4, "d")]
+    got = copies.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+
+
 def test_directory_splits_only_overfull_buckets():
     assert copies.directory({}) == [0]
     slots = copies.directory({0: 6, 1: 6, 1 << 15: 3}, capacity=10)
