@@ -37,7 +37,6 @@ TOP = 2000
 COVERED_PERCENT = 50
 NO_LANGUAGE = "und"
 MARK_BITS = 23
-SLICE_BYTES = 1 << 22
 COUNTS = "lang string, phrase string, f long"
 
 # Lower case for A-Z, and one line break for everything that ends a piece.
@@ -47,7 +46,7 @@ FOLD[[ord(c) for c in ".,;:!?\n\v\f\r"]] = 10
 
 
 class Marks:
-    """Sets of phrases as bits of an array: may tell a stranger for a member, never the reverse."""
+    """A set of phrases as bits of an array: may take a stranger for a member, never the reverse."""
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
@@ -57,28 +56,36 @@ class Marks:
         return (self.bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def marks(phrases: DataFrame) -> Marks:
-    """The marks of the ``phrase`` column. At most 2**(MARK_BITS - 6) numbers reach the driver."""
-    arrays.ship_code(phrases.sparkSession)
+def pair_hashes(words: np.ndarray) -> np.ndarray:
+    """The hash of every two words that follow each other."""
+    return arrays.mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, raw, at in arrays.slices(batch.column(0), SLICE_BYTES):
-                w = arrays.words(raw, at)
-                first, n = w.first[:-1], np.diff(w.first)
-                h = np.where(n == 2, arrays.mix(pair_hash(w.hash, first, np.minimum(first + 1, len(w.hash) - 1))), w.hash[first])
-                slot = (h >> np.uint64(64 - MARK_BITS)).astype(np.int64)
-                bit = np.left_shift(np.uint64(1), (slot & 63).astype(np.uint64)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(slot >> 6), pa.array(bit)], names=["block", "bits"])
 
-    found = phrases.select("phrase").mapInArrow(slots, "block long, bits long").groupBy("block").agg(F.bit_or("bits").alias("bits")).toPandas()
+def gathered(hashes: DataFrame) -> Marks:
+    """The marks of a table of hashes ``h``. At most 2**(MARK_BITS - 6) numbers reach the driver."""
+    slot = F.shiftrightunsigned("h", 64 - MARK_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    found = hashes.groupBy(F.shiftright(slot, 6).alias("block")).agg(F.bit_or(bit).alias("bits")).toPandas()
     bits = np.zeros(1 << (MARK_BITS - 6), np.int64)
     bits[found["block"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
     return Marks(bits.view(np.uint64))
 
 
-def pair_hash(h: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return h[first] * np.uint64(0x9E3779B97F4A7C15) + h[second]
+def marks(phrases: DataFrame) -> Marks:
+    """The marks of the words or pairs of words in column ``phrase``."""
+    arrays.ship_code(phrases.sparkSession)
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, raw, at in arrays.slices(batch.column(0)):
+                w = arrays.words(raw, at)
+                h = w.hash[w.first[:-1]]
+                two = np.flatnonzero(np.diff(w.first) == 2)
+                if len(two):
+                    h[two] = pair_hashes(w.hash)[w.first[two]]
+                yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64))], names=["h"])
+
+    return gathered(phrases.select("phrase").mapInArrow(hashed, "h long"))
 
 
 class Slice:
@@ -123,36 +130,55 @@ class Slice:
         return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "f"])
 
 
-def count_phrases(texts: DataFrame, size: int, frequent: Marks | None = None, ahead: Marks | None = None, behind: Marks | None = None) -> DataFrame:
+def slices_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Slice]:
+    for batch in batches:
+        for row, end, raw, at in arrays.slices(batch.column(1)):
+            yield Slice(raw, at, batch.column(0).slice(row, end - row))
+
+
+def frequent_pairs(texts: DataFrame, words: Marks, least_count: int) -> Marks:
+    """Marks pairs that may occur ``least_count`` times, by counting the hashes of pairs of marked words.
+
+    Most pairs are rare. Their hashes take a fraction of the room and time of their texts.
+    """
+    spark = texts.sparkSession
+    arrays.ship_code(spark)
+    shared = spark.sparkContext.broadcast(words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices_of(batches):
+            start, known = part.starts(2), shared.value.has(part.hash)
+            start = start[known[start] & known[start + 1]]
+            h, n = np.unique(pair_hashes(part.hash)[start].view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(h), pa.array(n.astype(np.int64))], names=["h", "n"])
+
+    return gathered(texts.mapInArrow(run, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
+
+
+def count_phrases(texts: DataFrame, size: int, pairs: Marks | None = None, ahead: Marks | None = None, behind: Marks | None = None) -> DataFrame:
     """Counts phrases of ``size`` words in rows of (lang, text).
 
-    ``frequent`` marks the phrases one word shorter that may be part of one. Of those
-    that are left, only phrases count that begin with one marked by ``ahead`` or end with
-    one marked by ``behind``, if these are given. What counts depends on a phrase's words alone, so counts are whole.
+    Longer phrases count only if all pairs of words in them are marked by ``pairs``, and those of three words
+    only if their first pair is marked by ``ahead`` or their last by ``behind``. What counts
+    depends on a phrase's words alone, so counts are whole.
     """
     spark = texts.sparkSession
     arrays.ship_code(spark)
-    shared = spark.sparkContext.broadcast((frequent, ahead, behind))
+    shared = spark.sparkContext.broadcast((pairs, ahead, behind))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, ahead, behind = shared.value
-        for batch in batches:
-            for row, end, raw, at in arrays.slices(batch.column(1), SLICE_BYTES):
-                part = Slice(raw, at, batch.column(0).slice(row, end - row))
-                start = part.starts(size)
-                if frequent is not None:
-                    if size == 2:
-                        whole = part.hash
-                    else:
-                        i = np.arange(max(len(part.hash) - 1, 0))
-                        whole = arrays.mix(pair_hash(part.hash, i, i + 1))
-                    known = frequent.has(whole)
-                    good = known[start] & known[start + 1]
-                    if ahead is not None:
-                        good &= ahead.has(whole[start]) | behind.has(whole[start + 1])
-                    start = start[good]
-                if len(start):
-                    yield part.counts(start, size)
+        pairs, ahead, behind = shared.value
+        for part in slices_of(batches):
+            start = part.starts(size)
+            if size > 1 and len(start):
+                h = pair_hashes(part.hash)
+                known = pairs.has(h)
+                start = start[known[start]]
+                if size == 3:
+                    start = start[known[start + 1]]
+                    start = start[ahead.has(h[start]) | behind.has(h[start + 1])]
+            if len(start):
+                yield part.counts(start, size)
 
     return texts.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
@@ -208,7 +234,7 @@ def collocations(
     words = kept(count_phrases(texts, 1), "words")
     sizes = words.groupBy("lang").agg(F.sum("f").alias("n"))
     words = words.where(F.col("f") >= least_count)
-    pairs = kept(count_phrases(texts, 2, marks(words)).where(F.col("f") >= least_count), "pairs")
+    pairs = kept(count_phrases(texts, 2, frequent_pairs(texts, marks(words), least_count)).where(F.col("f") >= least_count), "pairs")
     pair_scores = kept(scored(pairs, [(words, words_of(1, 1), words, words_of(2, 1))]), "pair_scores")
     # An upper limit for three-word phrases by their first two words, as (score, count).
     bound = F.struct(score(F.col("a"), F.col("a"), F.col("l")).alias("score"), "a")
