@@ -9,6 +9,7 @@ checkpoint folder (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
+from hashlib import md5
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,14 @@ from pharmalloc.operators import analytics, calibration, quality, runs, summarie
 from pharmalloc.operators.uncertainty import uncertainty_bands as _bands
 from pharmalloc.functions.quarters import quarter_label
 from pharmalloc.operators.upsert import apply_partial_updates
-from pharmalloc.plans import batch, estimation, incremental
+from pharmalloc.plans import batch, deliveries, estimation, incremental
 from pharmalloc.schemas import ESTIMATE_COLUMNS, SPECS
 from pharmalloc.session import checkpoint_root, run_folder
+from pharmalloc.sinks.commits import TableStore
 from pharmalloc.sinks.tables import KeyedStore, read_snapshot, write_snapshot
 from pharmalloc.sources import catalog as catalog_ops
 from pharmalloc.sources import landing
-from pharmalloc.sources.staged import StagedData
+from pharmalloc.sources.staged import StagedData, read_table
 from pharmalloc.streaming import jobs as stream_jobs
 from pharmalloc.streaming import state as stream_state
 
@@ -624,6 +626,24 @@ def process_pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(spark, d, pending, "resume")
 
 
+def run_zip_deliveries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The estimates of all ZIP deliveries, after running those not yet done.
+
+    ``store`` is the folder that lasts between runs; by default one under the
+    session's checkpoint folder that belongs to ``data_dir``.
+    """
+    if store is None:
+        store = f"{checkpoint_root(spark).rstrip('/')}/deliveries-{md5(data_dir.rstrip('/').encode()).hexdigest()}"
+    return deliveries.run_new_deliveries(read_table(spark, data_dir, "archive_files"), TableStore(spark, store))
+
+
+def merge_partial_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the eight tables after upserting all ZIP deliveries, and the delivery that set it."""
+    store = TableStore(spark, run_folder(spark, "merged-deliveries"))
+    deliveries.merge_deliveries(read_table(spark, data_dir, "archive_files"), store)
+    return deliveries.values_and_deliveries(store)
+
+
 def write_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores both summaries and the estimates partitioned by quarter; returns the stored estimates."""
     d = StagedData(spark, data_dir)

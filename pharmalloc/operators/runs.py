@@ -17,16 +17,20 @@ SUCCESS = "Success"
 RUN_COLUMNS = ["id", "quarter", "status", "message", "started_at", "completed_at"]
 
 
-def assign_runs(events: DataFrame) -> DataFrame:
-    """Tags each event with ``run_id``: the id of the latest start at or before it in its quarter."""
-    w = Window.partitionBy("quarter").orderBy("ts", "event_id").rowsBetween(Window.unboundedPreceding, 0)
+def assign_runs(events: DataFrame, by: str = "quarter") -> DataFrame:
+    """Tags each event with ``run_id``: the id of the latest start at or before it with the same ``by``."""
+    w = Window.partitionBy(by).orderBy("ts", "event_id").rowsBetween(Window.unboundedPreceding, 0)
     is_start = F.col("status") == F.lit(START)
     return events.withColumn("run_id", F.last(F.when(is_start, F.col("event_id")), ignorenulls=True).over(w))
 
 
-def run_history(events: DataFrame) -> DataFrame:
-    """One row per opened run: its start, and its last status change."""
-    tagged = assign_runs(events).where(F.col("run_id").isNotNull())
+def run_history(events: DataFrame, by: str = "quarter") -> DataFrame:
+    """One row per opened run: its start, and its last status change.
+
+    A status change concerns the latest run of its quarter, or of its archive
+    with ``by="archive_key"``, where several archives of a quarter run at once.
+    """
+    tagged = assign_runs(events, by).where(F.col("run_id").isNotNull())
     is_start = F.col("event_id") == F.col("run_id")
     last = F.max_by(F.struct("status", "message", "ts", is_start.alias("opening")), F.struct("ts", "event_id"))
     runs = tagged.groupBy("quarter", "run_id").agg(

@@ -95,3 +95,36 @@ def apply_partial_updates(
         upd = F.col(f"_u_{c}")
         out.append(F.when(upd.isNotNull(), upd["v"]).otherwise(F.col(f"_b_{c}")).alias(c))
     return merged.select(*out)
+
+
+def merge_columns(
+    stored: DataFrame | None, updates: DataFrame, keys: Sequence[str], value_columns: Sequence[str]
+) -> DataFrame:
+    """Upserts rows that may lack columns, and remembers for every value which delivery set it.
+
+    ``updates`` has the keys, the values, ``columns_present`` (what the row's file
+    carried), ``modified_at``, ``archive_key`` and ``row_no``. Each value is that of the last row
+    in this order whose file had its column, an explicit NULL included; a column that no file had is NULL.
+    ``set_by`` holds the order of the row that set each value, so ``stored``, an
+    earlier result, merges with new rows in the same way: applying rows twice, in several steps
+    or out of order gives the same table. One grouped aggregate, combined before the shuffle.
+    """
+    order = F.struct("modified_at", "archive_key", "row_no")
+
+    def written(column: str) -> Column:
+        carried = F.array_contains("columns_present", F.lit(column))
+        return F.when(carried, F.struct(order.alias("at"), F.col(column).alias("value"))).alias(f"_w_{column}")
+
+    rows = updates.select(*keys, *[written(c) for c in value_columns])
+    if stored is not None:
+        kept = [
+            F.when(F.col("set_by")[c].isNotNull(), F.struct(F.col("set_by")[c].alias("at"), F.col(c).alias("value"))).alias(f"_w_{c}")
+            for c in value_columns
+        ]
+        rows = stored.select(*keys, *kept).unionByName(rows)
+    last = rows.groupBy(*keys).agg(*[F.max(f"_w_{c}").alias(f"_w_{c}") for c in value_columns])
+    return last.select(
+        *keys,
+        *[F.col(f"_w_{c}")["value"].alias(c) for c in value_columns],
+        F.struct(*[F.col(f"_w_{c}")["at"].alias(c) for c in value_columns]).alias("set_by"),
+    )

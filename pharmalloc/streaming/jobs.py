@@ -139,11 +139,10 @@ class LandingRankingsStream:
             ["archive_key", "member", "line_no"],
             [F.col("line").asc()],
         )
-        bound = landing.bind_member(lines, SPECS["drug_rankings"])
-        ok = bound.where(F.col("reason").isNull()).select(*RANKING_ROWS_SCHEMA.fieldNames())
-        bad = bound.where(F.col("reason").isNotNull()).select(
-            "member", F.col("row_no").alias("line_no"), "reason", "line", "archive_key"
-        )
+        # Records whose header has not come yet wait among the stored lines.
+        records = landing.split_lines(lines).where(F.col("names").isNotNull())
+        ok = landing.accepted_rows(records, "drug_rankings").select(*RANKING_ROWS_SCHEMA.fieldNames())
+        bad = landing.rejected_rows(records).select("member", "line_no", "reason", "line", "archive_key")
         replace_partitions(ok, f"{self.root}/drug_rankings", "archive_key")
         replace_partitions(bad, f"{self.root}/quarantine", "archive_key")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pharmalloc import jobs
 from pharmalloc.operators.runs import run_history
+from pharmalloc.sources import landing
 from pharmalloc.sources.staged import StagedData
 from pharmalloc.streaming import jobs as stream_jobs
 from pharmalloc.streaming.state import folder_stream
@@ -77,8 +78,13 @@ def test_landing_rankings_stream_headers_may_arrive_late(spark, small_dir):
     job = stream_jobs.LandingRankingsStream(spark, os.path.join(scratch, "state"))
     _feed(spark, [data_part, head_part], inbox, 1)
     job.run(folder_stream(spark, inbox, lines.schema))
+    assert job.quarantine().count() == 0
     _feed(spark, [data_part, head_part], inbox, 2)
     result = job.run(folder_stream(spark, inbox, lines.schema))
     expected = jobs.parse_landing_rankings(spark, small_dir)
     ok, why = same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in expected.collect()])
     assert ok, why
+    rejected = landing.rejected_records(lines, ["drug_rankings"])
+    assert rejected.count() > 0
+    columns = ["archive_key", "member", "line_no", "reason", "line"]
+    assert sorted(job.quarantine().select(columns).collect()) == sorted(rejected.select(columns).collect())
