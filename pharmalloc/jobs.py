@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharmalloc.operators import allocation as alloc
-from pharmalloc.operators import analytics, calibration, quality, runs, summaries
+from pharmalloc.operators import analytics, calibration, quality, rivals, runs, summaries
 from pharmalloc.operators.uncertainty import uncertainty_bands as _bands
 from pharmalloc.functions.quarters import quarter_label
 from pharmalloc.operators.upsert import apply_partial_updates
-from pharmalloc.plans import batch, deliveries, estimation, incremental
+from pharmalloc.plans import batch, deliveries, estimation, incremental, withdrawal
 from pharmalloc.schemas import ESTIMATE_COLUMNS, SPECS
 from pharmalloc.session import checkpoint_root, run_folder
 from pharmalloc.sinks.commits import TableStore
@@ -460,6 +460,28 @@ def parse_landing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.parse_countries(StagedData(spark, data_dir).lines)
 
 
+def company_sales_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's quarterly sales with the band of their simulated total."""
+    d = StagedData(spark, data_dir)
+    return analytics.company_sales_bands(_allocation(d, per_quarter=True), d.current("drugs"), d.current("companies"))
+
+
+def own_drug_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rivals of each own drug in each market, those ahead of it, and the strongest one's sales."""
+    d = StagedData(spark, data_dir)
+    return rivals.own_drug_rivals(_allocation(d, per_quarter=True), d.current("sales_our_company"), d.current("drugs"))
+
+
+def withdraw_archive(spark: SparkSession, data_dir: str, archive_key: str | None = None) -> DataFrame:
+    """Takes back a delivery, by default the latest; returns the estimates of its quarters before and after."""
+    d = StagedData(spark, data_dir)
+    tables = {name: d.staged(name) for name in withdrawal.FACTS}
+    archive_key = archive_key or withdrawal.latest_delivery(tables, d.catalog)
+    facts = withdrawal.DeliveredFacts(spark, TableStore(spark, run_folder(spark, "withdrawal")))
+    facts.load(tables, d.catalog)
+    return withdrawal.before_and_after(facts, archive_key or "")
+
+
 # --- archive processing --------------------------------------------------------
 
 
