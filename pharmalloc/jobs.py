@@ -9,8 +9,9 @@ checkpoint folder (``spark.checkpoint.dir``) and return what they read back.
 
 from __future__ import annotations
 
+from functools import reduce
 from hashlib import md5
-from itertools import count
+from itertools import count, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -719,24 +720,23 @@ def stream_landing_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(_stream_of(spark, data_dir, "archive_lines"))
 
 
-def incremental_estimates_refresh(spark: SparkSession, data_dir: str, steps: int = 4) -> DataFrame:
+def incremental_estimates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the staged archives in delivery order through the incremental estimate refresher.
 
-    History is replayed in ``steps`` consecutive groups of archives, as a
-    scheduler that runs the refresh a few times over the period would.
+    Each step takes the archives that arrived in one calendar quarter, as a
+    scheduler does that runs the refresh once a quarter.
     """
     d = StagedData(spark, data_dir)
     staged = {name: d.staged(name) for name in SPECS}
-    ids = staged["drug_rankings"].select("batch_id")
-    for name in SPECS:
-        if name != "drug_rankings":
-            ids = ids.unionByName(staged[name].select("batch_id"))
-    order = incremental.archive_order(ids, d.catalog).orderBy("ord")
+    ids = reduce(DataFrame.unionByName, [rows.select("batch_id") for rows in staged.values()])
+    order = incremental.archive_order(ids, d.catalog).select("archive_key", F.date_trunc("quarter", "modified_at").alias("arrived"), "ord")
     # The archive list is catalog metadata, one row per archive.
-    archives = [r["archive_key"] for r in order.select("archive_key").collect()]
+    archives = order.orderBy("ord").collect()
     refresher = incremental.EstimateRefresher(spark, run_folder(spark, "estimates-refresh"), d.catalog)
-    per_step = max(1, -(-len(archives) // max(1, steps)))
-    return refresher.run(staged, archives, per_step)
+    for _, together in groupby(archives, key=lambda r: r["arrived"]):
+        keys = [r["archive_key"] for r in together]
+        refresher.run(staged, keys, len(keys))
+    return refresher.result()
 
 
 def category_revenue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
