@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pharmalloc.llm import arrays
+from pharmalloc.llm.few import split_rows
 from pharmalloc.session import run_folder
 
 BANDS, BAND_BINS = 25, 6
@@ -130,9 +131,9 @@ def stars(bands: DataFrame) -> DataFrame:
     shared = bands.join(crowd, "band")
     weight = shared.groupBy("id").agg(F.sum("n").alias("weight"))
     weighed = shared.join(weight, "id")
-    orders = [F.struct("weight", (-F.col("id")).alias("id"))]
-    orders += [F.struct(F.xxhash64("id", "band", F.lit(s)).alias("weight"), (-F.col("id")).alias("id")) for s in range(1, STARS)]
-    centres = weighed.groupBy("band").agg(F.array(*[-F.max(o)["id"] for o in orders]).alias("centres"))
+    orders = [F.struct("weight", F.bitwise_not("id").alias("id"))]
+    orders += [F.struct(F.xxhash64("id", "band", F.lit(s)).alias("weight"), F.bitwise_not("id").alias("id")) for s in range(1, STARS)]
+    centres = weighed.groupBy("band").agg(F.array(*[F.bitwise_not(F.max(o)["id"]) for o in orders]).alias("centres"))
     links = shared.join(centres, "band").select("id", F.explode(F.array_distinct("centres")).alias("centre")).where("id != centre")
     return links.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
@@ -149,7 +150,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     def stored(df: DataFrame, name: str) -> tuple[DataFrame, tuple]:
         df.distinct().write.parquet(f"{folder}/{name}")
         out = spark.read.parquet(f"{folder}/{name}")
-        return out, tuple(out.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_003), F.sum("a")).first())
+        return out, tuple(out.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
 
     now, state = stored(links.select("a", "b"), "links-0")
     step = 0
@@ -226,7 +227,7 @@ def remaining_links(bands: DataFrame, reached: DataFrame, texts: DataFrame, fold
     dealt = known.join(buckets, "band").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     dealt.select("band", "id", "component_id", "part", "parts").write.parquet(f"{folder}/remaining")
     dealt = bands.sparkSession.read.parquet(f"{folder}/remaining")
-    sets = texts.join(dealt.select("id").distinct(), "id")
+    sets = split_rows(texts, dealt)[0].join(dealt.select("id").distinct(), "id")
     sets = arrays.add_columns(sets, "text", [T.StructField("shingles", T.BinaryType())], partial(packed_sets, size=size), ["id"])
     # A part meets every other one, and itself.
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -239,7 +240,7 @@ def find_groups(df: DataFrame, text: str = "text", key: str = "doc_id", size: in
     """For every row: key, n_shingles, component_id (the smallest key it is linked with) and kept.
 
     ``size`` words make a shingle; ``percent`` is the least similarity (Jaccard).
-    Texts without words, empty and null ones among them, are linked with nothing.
+    Texts without words, empty and null ones among them, are linked with nothing. Keys are whole numbers.
     """
     spark = df.sparkSession
     folder = run_folder(spark, "near-duplicates")
@@ -251,7 +252,9 @@ def find_groups(df: DataFrame, text: str = "text", key: str = "doc_id", size: in
     bands = sets.select(F.col("node").alias("id"), "n_shingles", F.explode("bands").alias("band"))
     stars(bands.select("id", "band")).write.parquet(f"{folder}/candidates")
     pairs = spark.read.parquet(f"{folder}/candidates")
-    pairs = pairs.join(narrow.withColumnsRenamed({"id": "a", "text": "ta"}), "a").join(narrow.withColumnsRenamed({"id": "b", "text": "tb"}), "b")
+    for side in ("a", "b"):
+        texts = split_rows(narrow, pairs.select(F.col(side).alias("id")))[0]
+        pairs = pairs.join(texts.withColumnsRenamed({"id": side, "text": f"t{side}"}), side)
     pairs = pairs.select("a", "b", F.struct(F.col("ta").alias("a"), F.col("tb").alias("b")).alias("texts"))
     same = arrays.add_columns(pairs, "texts", [T.StructField("same", T.BooleanType())], partial(similar, size=size, percent=percent), ["a", "b"])
     reached = components(same.where("same"), folder)
