@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pharmalloc.llm import arrays
+from pharmalloc.llm.few import with_spans
 
 WINDOW = 13
 GRAM = 3
@@ -125,8 +126,8 @@ def deal(ids: np.ndarray, versions: np.ndarray, raw: np.ndarray, at: np.ndarray,
     begin, end = w.start[start], w.end[start + count + width - 2]
     for part in np.split(send, np.flatnonzero(np.diff(bucket)) + 1):
         if len(part):
-            places = np.stack([ids[owner[part]], versions[owner[part]], word[part]], 1).astype("<i8")
-            strings = b"\0".join(data[a:b].replace(b"\0", b"\1") if b"\0" in data[a:b] else data[a:b] for a, b in zip(begin[part], end[part]))
+            places = np.stack([ids[owner[part]], versions[owner[part]], word[part], end[part] - begin[part]], 1).astype("<i8")
+            strings = b"".join(data[a:b] for a, b in zip(begin[part], end[part]))
             yield None, None, int(arrays.mix(low[part[:1]])[0] % np.uint64(buckets)), pack(places.T.tobytes()), pack(strings), None, None
 
 
@@ -180,9 +181,11 @@ def judge_bucket(table: pa.Table, width: int) -> pa.Table:
     if not len(table):
         return settled
     unpack = zstandard.ZstdDecompressor().decompress
-    places = np.concatenate([np.frombuffer(unpack(p.as_py()), "<i8").reshape(3, -1) for p in table["places"]], 1)
-    strings = [s for part in table["strings"] for s in unpack(part.as_py()).split(b"\0")]
-    parts = [(a, arrays.words(raw, at)) for a, _, raw, at in arrays.slices(pa.array(strings, pa.large_binary()))]
+    places = np.concatenate([np.frombuffer(unpack(p.as_py()), "<i8").reshape(4, -1) for p in table["places"]], 1)
+    edges = np.append(0, np.cumsum(places[3]))
+    packed = pa.py_buffer(b"".join(unpack(part.as_py()) for part in table["strings"]))
+    strings = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), packed])
+    parts = [(a, arrays.words(raw, at)) for a, _, raw, at in arrays.slices(strings)]
     words = np.concatenate([w.hash for _, w in parts])
     rows = np.concatenate([w.row + a for a, w in parts])
     begin = np.searchsorted(rows, np.arange(len(strings) + 1))
@@ -244,18 +247,14 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", width
 
     Adds n_words, n_removed and kept_text, the remaining words joined by one
     space. Null and empty texts have no words. Windows are judged on the input.
-    Rows that repeat a key are one document, each with its own text.
+    Rows that repeat a key are one document, each with its own text. Keys are whole numbers.
     """
     narrow = df.select(F.col(key).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     spans = repeated_spans(narrow.where(F.col("text").isNotNull()), width)
-    # A document's spans are at most as many as its words.
-    gathered = spans.groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    gathered = gathered.withColumnsRenamed({"id": "_id", "version": "_version", "spans": "_spans"})
-    kept = df.columns if keep is None else keep
-    joined = df.join(gathered, (df[key] == F.col("_id")) & (F.xxhash64(df[text]) == F.col("_version")), "left")
-    rows = joined.select(*[df[c] for c in kept], F.struct(df[text].alias("text"), F.col("_spans").alias("spans")).alias("_marked"))
     fields = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())]
-    return arrays.add_columns(rows, "_marked", fields, without_spans, list(kept))
+    names = [f.name for f in fields]
+    rows = with_spans(df, spans, text, key, [c for c in keep or df.columns if c not in names])
+    return arrays.add_columns(rows, "marked", fields, without_spans, ["row"]).select("row.*", *names)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

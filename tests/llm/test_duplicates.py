@@ -170,3 +170,25 @@ def test_stages_keep_the_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, small_dir).schema.names == docs.schema.names
+
+
+def test_large_ids_and_extra_columns(spark):
+    """Made-up near copies whose ids lie at both ends of what fits, in a table with clashing column names."""
+    words = [f"w{i}" for i in range(60)]
+    ids = [2**63 - 1 - i for i in range(4)] + [-(2**63) + i for i in range(3)]
+    rows = [(k, " ".join(words + [f"end{i}"]), 1, "s", "v", "r", 2) for i, k in enumerate(ids)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _id int, _spans string, _version string, row string, n_words int")
+    assert {r["component_id"] for r in neighbours.find_groups(table).collect()} == {-(2**63)}
+    for made, count in ((passages.remove_repeats(table), 60), (suffixes.remove_repeats(table, width=100), None)):
+        kept = {r["doc_id"]: r for r in made.collect()}
+        assert set(kept) == set(ids) and {(r["_id"], r["_spans"], r["_version"], r["row"]) for r in kept.values()} == {(1, "s", "v", "r")}
+        if count:
+            assert {k: r["n_removed"] for k, r in kept.items()} == {k: 0 if k == min(ids) else count for k in ids}
+
+
+def test_nul_characters_are_part_of_words(spark):
+    words = [f"w{i}" for i in range(12)]
+    rows = [(i * 20 + j, " ".join(words[:i] + [odd] + words[i:])) for i in range(13) for j, odd in enumerate(["x\0y", "x\1y", "xy", "\0"])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert passages.remove_repeats(table).where("n_removed > 0").count() == 0
+    assert passages.remove_repeats(table.union(table.selectExpr("doc_id + 1000", "text"))).where("n_removed = 13").count() == len(rows)
