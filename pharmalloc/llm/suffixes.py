@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pharmalloc.llm import arrays
+from pharmalloc.llm.few import split_rows, with_spans
 from pharmalloc.llm.passages import smallest_ahead
 from pharmalloc.session import run_folder
 
@@ -117,6 +118,31 @@ def repeats(strings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     return row[a], a - at[row[a]], b - at[row[b]] + width
 
 
+def deal_hashes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The hashed strings of some runs (id, version, first, hashes), packed for the bucket of each hash."""
+    for batch in batches:
+        ids, versions, first = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+        count = np.diff(batch.column(3).offsets.to_numpy())
+        h = batch.column(3).flatten().to_numpy()
+        run = np.repeat(np.arange(len(count)), count)
+        start = first[run] + np.arange(len(h)) - np.repeat(np.cumsum(count) - count, count)
+        bucket = (arrays.mix(h.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        places = np.stack([ids[run], versions[run], start, h], 1)[order].astype("<i8")
+        filled, edges = np.unique(bucket[order], return_index=True)
+        parts = [places[a:b].tobytes() for a, b in zip(edges, np.append(edges[1:], len(h)))]
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(parts, pa.binary())], names=["bucket", "places"])
+
+
+def judge_hashes(table: pa.Table, width: int) -> pa.Table:
+    """The spans (id, version, first, last) of the strings in one bucket whose hash occurs more than once."""
+    places = np.concatenate([np.frombuffer(p.as_py(), "<i8").reshape(-1, 4) for p in table["places"]])
+    _, kind, n = np.unique(places[:, 3], return_inverse=True, return_counts=True)
+    ids, versions, first, _ = places[n[kind] > 1].T
+    return pa.table({"id": ids, "version": versions, "first": first.astype(np.int32), "last": (first + width).astype(np.int32)})
+
+
 def repeated_spans(df: DataFrame, width: int = WIDTH) -> DataFrame:
     """Byte spans (id, version, first, last) to remove. ``df`` has id, version and text."""
     spark = df.sparkSession
@@ -148,7 +174,9 @@ def repeated_spans(df: DataFrame, width: int = WIDTH) -> DataFrame:
     )
     # At most as many as the document has runs.
     marks = places.groupBy("id", "version").agg(F.collect_list(F.struct("place", "repeated", "compare", "many")).alias("marks"))
-    marked = df.join(marks, ["id", "version"])
+    marks.write.parquet(f"{folder}/marks")
+    marks = spark.read.parquet(f"{folder}/marks")
+    marked = split_rows(df, marks)[0].join(marks, ["id", "version"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,10 +215,11 @@ def repeated_spans(df: DataFrame, width: int = WIDTH) -> DataFrame:
     spans = "id long, version long, first int, last int"
     judged = unsure.select("id", "version", "first", "string", bucket).groupBy("bucket").applyInArrow(judge, spans)
     settled = sent.where("string is null and hashes is null").select("id", "version", "first", "last")
-    single = sent.where("hashes is not null").select("id", "version", "first", F.posexplode("hashes").alias("step", "hash"))
-    twice = single.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    start = F.col("first") + F.col("step")
-    counted = single.join(twice, "hash").select("id", "version", start.alias("first"), (start + width).alias("last"))
+    single = sent.where("hashes is not null")
+    strings = single.agg(F.coalesce(F.sum(F.size("hashes")), F.lit(0))).first()[0]
+    buckets = max(8, strings * 32 // BUCKET_BYTES)
+    packed = single.select("id", "version", "first", "hashes").mapInArrow(lambda batches: deal_hashes(batches, buckets), "bucket long, places binary")
+    counted = packed.groupBy("bucket").applyInArrow(lambda t: judge_hashes(t, width), spans)
     return judged.union(settled).union(counted)
 
 
@@ -217,17 +246,14 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", width
     Adds n_bytes, n_removed, n_spans (removed stretches) and kept_bytes, the rest
     joined. A cut may fall within a character. Null and empty texts have no
     bytes. Strings are judged on the input and never cross texts. Rows that repeat
-    both key and text are copies of each other.
+    both key and text are copies of each other. Keys are whole numbers.
     """
     narrow = df.select(F.col(key).alias("id"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     spans = repeated_spans(narrow.where(F.octet_length("text") >= width), width)
-    # A document's spans are at most as many as its bytes.
-    gathered = spans.groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("_spans")).withColumnsRenamed({"id": "_id", "version": "_version"})
-    kept = df.columns if keep is None else keep
-    joined = df.join(gathered, (df[key] == F.col("_id")) & (F.xxhash64(df[text]) == F.col("_version")), "left")
-    rows = joined.select(*[df[c] for c in kept], F.struct(df[text].alias("text"), F.col("_spans").alias("spans")).alias("_marked"))
     fields = [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [T.StructField("kept_bytes", T.BinaryType())]
-    return arrays.add_columns(rows, "_marked", fields, without_spans, list(kept))
+    names = [f.name for f in fields]
+    rows = with_spans(df, spans, text, key, [c for c in keep or df.columns if c not in names])
+    return arrays.add_columns(rows, "marked", fields, without_spans, ["row"]).select("row.*", *names)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
