@@ -36,6 +36,8 @@ WIDTH = 200
 GRAM = 32
 # Sorting takes about two hundred times the bytes of a bucket.
 BUCKET_BYTES = 1 << 19
+# Places of hashed strings per bucket; sorting them takes a few times as much memory.
+HASHED_BYTES = 1 << 23
 # An anchor with more differing runs than this is settled by counting its strings.
 MANY_RUNS = 1000
 _PLACE = np.uint64((1 << 24) - 1)
@@ -136,11 +138,19 @@ def deal_hashes(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
 
 
 def judge_hashes(table: pa.Table, width: int) -> pa.Table:
-    """The spans (id, version, first, last) of the strings in one bucket whose hash occurs more than once."""
+    """The spans (id, version, first, last) of the strings in one bucket whose hash occurs more than once.
+
+    Strings of one document that overlap or touch make one span.
+    """
     places = np.concatenate([np.frombuffer(p.as_py(), "<i8").reshape(-1, 4) for p in table["places"]])
     _, kind, n = np.unique(places[:, 3], return_inverse=True, return_counts=True)
     ids, versions, first, _ = places[n[kind] > 1].T
-    return pa.table({"id": ids, "version": versions, "first": first.astype(np.int32), "last": (first + width).astype(np.int32)})
+    order = np.lexsort((first, versions, ids))
+    ids, versions, first = ids[order], versions[order], first[order]
+    opens = np.ones(len(first), bool)
+    opens[1:] = (np.diff(first) > width) | (ids[1:] != ids[:-1]) | (versions[1:] != versions[:-1])
+    last = first[np.append(opens[1:], True)[: len(first)]] + width
+    return pa.table({"id": ids[opens], "version": versions[opens], "first": first[opens].astype(np.int32), "last": last.astype(np.int32)})
 
 
 def repeated_spans(df: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -217,7 +227,7 @@ def repeated_spans(df: DataFrame, width: int = WIDTH) -> DataFrame:
     settled = sent.where("string is null and hashes is null").select("id", "version", "first", "last")
     single = sent.where("hashes is not null")
     strings = single.agg(F.coalesce(F.sum(F.size("hashes")), F.lit(0))).first()[0]
-    buckets = max(8, strings * 32 // BUCKET_BYTES)
+    buckets = max(8, strings * 32 // HASHED_BYTES)
     packed = single.select("id", "version", "first", "hashes").mapInArrow(lambda batches: deal_hashes(batches, buckets), "bucket long, places binary")
     counted = packed.groupBy("bucket").applyInArrow(lambda t: judge_hashes(t, width), spans)
     return judged.union(settled).union(counted)
