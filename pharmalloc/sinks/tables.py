@@ -27,7 +27,10 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """The Parquet table at ``path`` read with ``schema``, or an empty one if nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        # Any other error must not pass for a missing table: an upsert would drop the stored rows.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -3,10 +3,14 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pharmalloc import jobs
 from pharmalloc.operators.allocation import allocate_by_rank
 from pharmalloc.operators.calibration import calibrated_allocation
+from pharmalloc.sinks.tables import read_if_present
 from pharmalloc.sources.staged import StagedData
 from tests.conftest import same_rows
 
@@ -38,3 +42,12 @@ def test_calibration_at_alpha_one_is_the_rank_allocation(spark, small_dir):
     base = alloc.select("country_id", "quarter", "drug_id", "share", "estimate")
     ok, why = same_rows([tuple(r) for r in calibrated.collect()], [tuple(r) for r in base.collect()], rel=1e-9)
     assert ok, why
+
+
+def test_only_a_missing_folder_reads_as_an_empty_table(spark, tmp_path):
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    assert read_if_present(spark, str(tmp_path / "none"), schema).count() == 0
+    spark.range(3).select(F.col("id").alias("n")).write.parquet(str(tmp_path / "some"))
+    assert read_if_present(spark, str(tmp_path / "some"), schema).count() == 3
+    with pytest.raises(AnalysisException):
+        read_if_present(spark, str(tmp_path / "some"), T.StructType([*schema, *schema]))
