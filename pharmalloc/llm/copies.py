@@ -1,29 +1,38 @@
 """Exact duplicates through an extendible-hash index kept as files on shared storage.
 
 Texts count as equal when they differ in white space alone. The index has one
-entry per distinct text: a 64-bit key, a digest, the smallest document id and
+entry per distinct text: its 64-bit key, its digest, the smallest document id and
 the number of copies. Entries lie in buckets by the leading bits of their key.
-A directory maps those bits to buckets: where a bucket holds too many entries it
-is split in two, and the directory doubles when the split needs another bit.
-One task owns each bucket and writes its key range as one sorted file.
-
-Spark groups by key and text together, so texts whose keys collide stay apart in
-their chain and equality is decided by their bytes. Copies are counted before
-they are shuffled, so a text that fills a third of the table arrives as one row
-per input partition.
+A directory maps those bits to buckets: where a bucket holds too much text it is split
+in two, and the directory doubles when the split needs another bit.
+
+One task owns each bucket. It reads the texts of its key range in order of their keys,
+chains those with the same key, compares their bytes, and writes one sorted file.
+It holds one chain at a time. Copies are merged batch by batch before they are
+shuffled, so a text that fills a third of the table arrives as one row per batch.
+Every document then finds its entry through the directory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import batched, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from pharmalloc.llm import arrays
 from pharmalloc.session import run_folder
 
-BUCKET_ENTRIES = 1_000_000
-# A directory has at most 2**16 slots, whatever the size of the index.
+# Text that a bucket holds before it is split. An entry without text counts a little too.
+BUCKET_BYTES = 64 << 20
+ENTRY_BYTES = 100
+# A directory has at most 2**16 slots. Beyond 4 TB of text the buckets grow instead; their owners stream them.
 MOST_BITS = 16
 
 
@@ -32,8 +41,13 @@ def normalized(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def directory(entries: Mapping[int, int], capacity: int = BUCKET_ENTRIES) -> list[int]:
-    """The bucket of each directory slot, from the number of entries per ``MOST_BITS``-bit prefix.
+def hash_key(text: Column) -> Column:
+    """The 64-bit key of a text. Different texts may share one."""
+    return F.xxhash64(text)
+
+
+def directory(sizes: Mapping[int, int], capacity: int = BUCKET_BYTES) -> list[int]:
+    """The bucket of each directory slot, from the size of what lies under each ``MOST_BITS``-bit prefix.
 
     Starts with one slot and one bucket. An overfull bucket is split by its
     next bit; if it has only one slot, the directory doubles first.
@@ -41,7 +55,7 @@ def directory(entries: Mapping[int, int], capacity: int = BUCKET_ENTRIES) -> lis
     slots, depth = [0], {0: 0}
     total = [0] * ((1 << MOST_BITS) + 1)
     for prefix in range(1 << MOST_BITS):
-        total[prefix + 1] = total[prefix] + entries.get(prefix, 0)
+        total[prefix + 1] = total[prefix] + sizes.get(prefix, 0)
     waiting = [(0, 0)]  # (bucket, its prefix)
     while waiting:
         bucket, prefix = waiting.pop()
@@ -59,30 +73,75 @@ def directory(entries: Mapping[int, int], capacity: int = BUCKET_ENTRIES) -> lis
     return slots
 
 
-def keyed(df: DataFrame, text: str, *keep: str) -> DataFrame:
-    """Columns ``keep`` with the normalized text, its 64-bit key and its SHA-256 digest."""
-    rows = df.select(*keep, normalized(df[text]).alias("_text"))
-    return rows.withColumns({"_key": F.xxhash64("_text"), "text_sha256": F.sha2("_text", 256)})
+def dealt(rows: DataFrame, slots: list[int]) -> DataFrame:
+    """``rows`` with the bucket of their ``_key``, looked up in the directory."""
+    bits = len(slots).bit_length() - 1
+    if not bits:
+        return rows.withColumn("bucket", F.lit(slots[0]))
+    # At most 2**MOST_BITS rows.
+    table = rows.sparkSession.createDataFrame(list(enumerate(slots)), "_slot long, bucket int")
+    slot = F.shiftrightunsigned("_key", 64 - bits)
+    return rows.withColumn("_slot", slot).join(F.broadcast(table), "_slot").drop("_slot")
+
+
+def merged(rows: Iterable[tuple]) -> dict[bytes, list]:
+    """One entry per text, told apart by its bytes, of rows (text, bucket, key, smallest id, copies). Null ids come last."""
+    chain: dict[bytes, list] = {}
+    for text, bucket, key, least, copies in rows:
+        entry = chain.setdefault(text, [bucket, key, least, 0])
+        entry[3] += copies
+        if entry[2] is None or (least is not None and least < entry[2]):
+            entry[2] = least
+    return chain
 
 
-def build_index(df: DataFrame, text: str = "text", key: str = "doc_id", capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """The index of all texts, written to the run's shared folder: bucket, _key, text_sha256, keep_id, group_size."""
+def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*[column.to_pylist() for column in batch.columns])
+
+
+def build_index(df: DataFrame, text: str = "text", key: str = "doc_id", capacity: int = BUCKET_BYTES) -> tuple[DataFrame, DataFrame]:
+    """The index of all texts, and every row of ``df`` with its place there.
+
+    The index has text_sha256, bucket, _key, keep_id and group_size; the rows have id, text_sha256, bucket and _key.
+    """
     spark = df.sparkSession
+    arrays.ship_code(spark)
     folder = run_folder(spark, "exact-index")
-    same = keyed(df, text, key).groupBy("_key", "text_sha256", "_text")
-    same.agg(F.min(key).alias("keep_id"), F.count(F.lit(1)).alias("group_size")).drop("_text").write.parquet(f"{folder}/entries")
-    entries = spark.read.parquet(f"{folder}/entries")
-    prefix = F.shiftrightunsigned("_key", 64 - MOST_BITS)
-    # At most 2**MOST_BITS rows.
-    counts = {r[0]: r[1] for r in entries.groupBy(prefix).count().collect()}
-    slots = directory(counts, capacity)
-    bits = len(slots).bit_length() - 1
-    buckets = F.broadcast(spark.createDataFrame(list(enumerate(slots)), "_slot long, bucket int"))
-    slot = F.shiftrightunsigned("_key", 64 - bits) if bits else F.lit(0).cast("long")
-    dealt = entries.withColumn("_slot", slot).join(buckets, "_slot").drop("_slot")
-    owners = len(set(slots))
-    dealt.repartition(owners, "bucket").sortWithinPartitions("bucket", "_key").write.partitionBy("bucket").parquet(f"{folder}/buckets")
-    return spark.read.schema(dealt.schema).parquet(f"{folder}/buckets")
+    texts = df.select(df[key].alias("id"), normalized(df[text]).alias("_text")).withColumn("_key", hash_key(F.col("_text")))
+    size = (F.octet_length("_text") + ENTRY_BYTES).cast("long").alias("size")
+    texts.select("id", F.sha2("_text", 256).alias("text_sha256"), "_key", size).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    # Copies count once. At most 2**MOST_BITS sizes reach the driver.
+    once = rows.groupBy("_key").agg(F.max("size").alias("size"))
+    sizes = once.groupBy(F.shiftrightunsigned("_key", 64 - MOST_BITS)).agg(F.sum("size")).collect()
+    slots = directory({r[0]: r[1] for r in sizes}, capacity)
+
+    rest = [
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("_key", T.LongType()),
+        T.StructField("keep_id", df.schema[key].dataType),
+        T.StructField("group_size", T.LongType()),
+    ]
+    sent = T.StructType([T.StructField("_text", T.BinaryType()), *rest])
+    kept = T.StructType([T.StructField("text_sha256", T.StringType()), *rest])
+
+    def batch_of(entries: Iterable[tuple], schema: T.StructType) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(schema.names, e)) for e in entries], to_arrow_schema(schema))
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch_of(((t, *entry) for t, entry in merged(rows_of(batch)).items()), sent)
+
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chains = groupby((row for batch in batches for row in rows_of(batch)), itemgetter(2))
+        entries = ((hashlib.sha256(t).hexdigest(), *entry) for _, chain in chains for t, entry in merged(chain).items())
+        for some in batched(entries, 10_000):
+            yield batch_of(some, kept)
+
+    binary = dealt(texts, slots).select(F.col("_text").cast("binary"), "bucket", "_key", "id", F.lit(1).cast("long"))
+    owned = binary.mapInArrow(combine, sent).repartitionById(max(slots) + 1, "bucket").sortWithinPartitions("_key")
+    owned.mapInArrow(own, kept).write.parquet(f"{folder}/buckets")
+    return spark.read.schema(kept).parquet(f"{folder}/buckets"), dealt(rows.drop("size"), slots)
 
 
 def find_copies(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -90,9 +149,9 @@ def find_copies(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataF
 
     Null texts are copies of empty ones. Rows that repeat a key and a text stay or go together.
     """
-    index = build_index(df, text, key).drop("bucket")
-    found = keyed(df, text, key).drop("_text").join(index, ["_key", "text_sha256"])
-    return found.select(key, "keep_id", "group_size", (F.col(key) == F.col("keep_id")).alias("kept"), "text_sha256")
+    index, rows = build_index(df, text, key)
+    found = rows.join(index, ["bucket", "_key", "text_sha256"])
+    return found.select(F.col("id").alias(key), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def drop_copies(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

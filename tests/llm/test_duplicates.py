@@ -8,11 +8,13 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pharmalloc.llm import arrays, bpe, copies, neighbours, packing, passages, suffixes
 
 SCHEMA = "doc_id long, text string, id string, version int"
+UNSIGNED = "lpad(hex(_key), 16, '0')"
 SPLIT = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -44,7 +46,24 @@ def test_copies(spark, docs):
     assert sorted(map(tuple, copies.find_copies(docs).collect())) == want
     assert copies.drop_copies(docs).count() == len(groups)
     assert copies.find_copies(docs.limit(0)).count() == 0
-    assert copies.build_index(docs, capacity=5).select("bucket").distinct().count() > 4
+    assert copies.build_index(docs, capacity=5)[0].select("bucket").distinct().count() > 4
+
+
+def test_copies_with_colliding_keys(docs, monkeypatch):
+    """Different texts share a key here, so only their bytes tell them apart."""
+    want = sorted(map(tuple, copies.find_copies(docs).collect()))
+    monkeypatch.setattr(copies, "hash_key", lambda text: F.shiftleft((F.length(text) % 3).cast("long"), 61))
+    assert sorted(map(tuple, copies.find_copies(docs).collect())) == want
+    index, _ = copies.build_index(docs, capacity=10)
+    assert index.select("_key").distinct().count() == index.select("bucket").distinct().count() == 3
+
+
+def test_each_bucket_owns_one_range_of_keys_and_one_file(docs):
+    index, _ = copies.build_index(docs, capacity=5_000)
+    ranges = [(r.low, r.high) for r in index.groupBy("bucket").agg(F.min(F.expr(UNSIGNED)).alias("low"), F.max(F.expr(UNSIGNED)).alias("high")).collect()]
+    ranges.sort()
+    assert len(ranges) > 4 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert index.select("bucket", F.input_file_name()).distinct().count() == len(ranges)
 
 
 def test_copies_with_repeated_keys(spark):
