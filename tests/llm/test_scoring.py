@@ -102,6 +102,7 @@ def test_pages_without_a_rule_are_no_evidence(spark):
 @pytest.mark.parametrize("rows", [1, 5, 400])
 def test_search_matches_brute_force(spark, rows, monkeypatch):
     monkeypatch.setattr(search, "SHARD_ROWS", 90)
+    monkeypatch.setattr(search, "PART_ROWS", 25)
     rng = np.random.default_rng(rows)
     v = rng.integers(-40, 40, (rows, 6))
     v[rows // 3 : 2 * rows // 3] = v[0]  # a third of all vectors are one and the same
@@ -117,6 +118,9 @@ def test_search_matches_brute_force(spark, rows, monkeypatch):
 def test_search_leaves_out_unusable_vectors(spark):
     rows = [(0, [1.0, 2.0]), (1, None), (2, [1.0, None]), (3, [float("nan"), 1.0]), (4, [float("inf"), 1.0]), (5, []), (6, [0.5, 0.5])]
     table = spark.createDataFrame(rows, "id long, v array<float>")
-    assert [r.id for r in table.where(search.usable(F.col("v"))).collect()] == [0, 6]
+    assert [r.id for r in table.where(search.usable(F.col("v"))).collect()] == [0, 5, 6]
+    uneven = spark.createDataFrame([(0, [2, 1]), (1, []), (2, [3]), (3, [1, 1 << 33])], "id long, v array<long>")
+    got = sorted(map(tuple, search.search(uneven.where("id < 2"), uneven).collect()))
+    assert got == [(0, 1, 3, 2 + (1 << 33)), (0, 2, 2, 6), (0, 3, 1, 0), (1, 1, 0, 0), (1, 2, 2, 0), (1, 3, 3, 0)]
     empty = spark.createDataFrame([], "id long, v array<long>")
     assert search.search(empty, empty).count() == 0
