@@ -473,6 +473,17 @@ def own_drug_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rivals.own_drug_rivals(_allocation(d, per_quarter=True), d.current("sales_our_company"), d.current("drugs"))
 
 
+def anchored_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates that keep to the own company's actual sales and split only the rest of each market."""
+    d = StagedData(spark, data_dir)
+    return alloc.anchored_estimates(_allocation(d, per_quarter=True), d.current("sales_our_company"))
+
+
+def estimate_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each estimate's change since the quarter before came from the market, the drug's rank and its rivals."""
+    return analytics.estimate_change_drivers(_allocation(StagedData(spark, data_dir), per_quarter=True))
+
+
 def withdraw_archive(spark: SparkSession, data_dir: str, archive_key: str | None = None) -> DataFrame:
     """Takes back a delivery, by default the latest; returns the estimates of its quarters before and after."""
     d = StagedData(spark, data_dir)
