@@ -37,7 +37,6 @@ ESTIMATE_SCHEMA = (
     "drug_id bigint, drug_name string, company_id bigint, company_name string, rank int, "
     "mean_sales double, min_sales double, max_sales double"
 )
-ARCHIVE_ESTIMATE_SCHEMA = "archive_key string, " + ESTIMATE_SCHEMA
 
 ALLOCATION_COLUMNS = ["country_id", "quarter", "category_id", "drug_id", "rank", "share", "estimate"]
 
@@ -519,21 +518,15 @@ def ingest_landing_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.ingest_archives(spark, d.lines, f"{root}/staged", f"{root}/quarantine")
 
 
-def _next_event_id(d: StagedData) -> int:
-    row = d.run_events.agg(F.max("event_id").alias("m")).first()
-    return int(row["m"] or 0) + 1
-
-
 def _empty_estimates(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ARCHIVE_ESTIMATE_SCHEMA)
+    return spark.createDataFrame([], deliveries.ESTIMATE_SCHEMA)
 
 
 def process_archives(
     spark: SparkSession,
     d: StagedData,
     keys: list[tuple[str, str]],
-    name: str,
-    root: str | None = None,
+    store: TableStore,
     unusable: list[tuple[str, str | None, str]] | None = None,
 ) -> DataFrame:
     """Runs the quarterly job for the given (archive_key, quarter) pairs, oldest first, as one plan.
@@ -542,17 +535,25 @@ def process_archives(
     one, ``Success`` or ``Failed`` with the reason. A closing event applies to
     the latest run of its quarter, so only the first archive of each quarter is
     opened before the work; the others' runs are opened and closed after it, in
-    order. ``unusable`` archives (key, quarter, reason) get a failed run. If any
-    step raises (a sink that cannot be written, for example), every archive of
-    the run is recorded as ``Failed`` with the error text and the error propagates.
+    order. ``unusable`` archives (key, quarter, reason) get a failed run.
+
+    The eight tables (merged column by column with what was staged before), the rejected
+    records, the results and the closing events enter ``store`` in one commit. If any
+    step raises, none of them does: every archive of the run is recorded as
+    ``Failed`` with the error text and the error propagates. Returns the store's estimates.
     """
-    root = root or run_folder(spark, name)
-    event_ids = count(_next_event_id(d))
+    known = store.read(deliveries.EVENTS, batch.RUN_EVENT_SCHEMA).select("event_id").unionByName(d.run_events.select("event_id"))
+    event_ids = count(int(known.agg(F.max("event_id")).first()[0] or 0) + 1)
+
+    def frame(events: list[tuple[str, str | None, str, str | None]]) -> DataFrame:
+        rows = [(next(event_ids), q, status, message, batch.now(), k) for k, q, status, message in events]
+        return batch.run_events_frame(spark, rows)
 
     def record(events: list[tuple[str, str | None, str, str | None]]) -> None:
         if events:
-            rows = [(next(event_ids), q, status, message, batch.now(), k) for k, q, status, message in events]
-            batch.append_events(batch.run_events_frame(spark, rows), f"{root}/run_events")
+            change = store.change()
+            change.append(deliveries.EVENTS, frame(events))
+            change.commit()
 
     opened: dict[str, str] = {}
     for k, q in keys:
@@ -560,55 +561,40 @@ def process_archives(
     failures = [((k, q, runs.START, None), (k, q, "Failed", reason)) for k, q, reason in unusable or []]
     record([event for pair in failures for event in pair] + [(k, q, runs.START, None) for q, k in opened.items()])
     if not keys:
-        return _empty_estimates(spark)
+        return store.read(deliveries.ESTIMATES, deliveries.ESTIMATE_SCHEMA)
 
-    def close(statuses: dict[str, tuple[str, str]]) -> None:
+    def closing(statuses: dict[str, tuple[str, str]]) -> list[tuple[str, str | None, str, str | None]]:
         events = []
         for k, q in keys:
             if opened[q] != k:
                 events.append((k, q, runs.START, None))
             events.append((k, q, *statuses[k]))
-        record(events)
+        return events
 
     try:
         chosen = spark.createDataFrame([(k,) for k, _ in keys], "archive_key string")
-        # The chosen archives' records and their parsed tables feed the quarantine,
-        # the upsert and the results: materialize them once instead of re-parsing.
-        checkpoint_root(spark)
-        lines = d.lines.join(chosen, "archive_key", "left_semi").checkpoint()
-        tables = {n: df.checkpoint() for n, df in batch.parsed_tables(lines).items()}
-        landing.rejected_records(lines).write.mode("append").parquet(f"{root}/quarantine")
-        base = {}
-        for spec in SPECS.values():
-            cur = d.current(spec.name)
-            if "quarter" in spec.names:
-                touched = tables[spec.name].select("quarter").distinct()
-                cur = cur.join(touched, "quarter", "left_semi")
-            base[spec.name] = cur
-        batch.upsert_archives(spark, tables, chosen, d.catalog, f"{root}/store", base)
-        results = batch.archive_results(tables, chosen)
-        estimates = results["estimated_pharma_sales"].checkpoint()
-        failed = {r["archive_key"] for r in results["failed"].collect()}
-        if len(failed) < len(keys):
-            batch.write_results(dict(results, estimated_pharma_sales=estimates), f"{root}/results", replace=False)
+        archives = chosen.join(d.catalog.select("archive_key", "modified_at"), "archive_key", "left")
+        new = deliveries.Deliveries(archives, d.lines.join(chosen, "archive_key", "left_semi"), run_folder(spark, "archives"))
+        change = store.change()
+        new.merge_into(store, change, {n: deliveries.staged_updates(d.staged(n), d.catalog, spec) for n, spec in SPECS.items()})
+        new.reject_into(store, change)
+        results = batch.archive_results({n: new.rows(n).drop("modified_at") for n in SPECS}, new.usable.select("archive_key"))
+        failed = {r["archive_key"] for r in results.pop("failed").collect()}
+        for name, rows in results.items():
+            change.append(name, rows)
+        change.after()
+        bad, good = ("Failed", "rank must be positive and estimates non-negative"), (runs.SUCCESS, "Estimation completed successfully.")
+        change.append(deliveries.EVENTS, frame(closing({k: bad if k in failed else good for k, _ in keys})))
+        change.commit()
     except Exception as error:
-        message = str(error)
-        close({k: ("Failed", message) for k, _ in keys})
+        record(closing({k: ("Failed", str(error)) for k, _ in keys}))
         raise
-    close(
-        {
-            k: ("Failed", "rank must be positive and estimates non-negative")
-            if k in failed
-            else (runs.SUCCESS, "Estimation completed successfully.")
-            for k, _ in keys
-        }
-    )
-    return estimates
+    return store.read(deliveries.ESTIMATES, deliveries.ESTIMATE_SCHEMA)
 
 
 def latest_archive_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly job on the newest archive: store its tables, write summaries and estimates."""
-    d = StagedData(spark, data_dir)
+    d, store = StagedData(spark, data_dir), TableStore(spark, run_folder(spark, "latest-run"))
     top = (
         catalog_ops.archives(d.catalog)
         .orderBy(F.col("modified_at").desc(), F.col("archive_key").asc())
@@ -621,11 +607,11 @@ def latest_archive_run(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = present is not None and present["members_present"] == len(SPECS)
     if top["quarter"] is None or not complete:
         reason = "archive lacks a member" if top["quarter"] else "archive has no quarter label"
-        return process_archives(spark, d, [], "latest-run", unusable=[(top["archive_key"], top["quarter"], reason)])
-    return process_archives(spark, d, [(top["archive_key"], top["quarter"])], "latest-run")
+        return process_archives(spark, d, [], store, unusable=[(top["archive_key"], top["quarter"], reason)])
+    return process_archives(spark, d, [(top["archive_key"], top["quarter"])], store)
 
 
-def _backfill(spark: SparkSession, d: StagedData, only: DataFrame | None, name: str) -> DataFrame:
+def _backfill(spark: SparkSession, d: StagedData, only: DataFrame | None, store: TableStore) -> DataFrame:
     """Processes landing archives oldest first, each as if alone; records a failed run for unusable ones."""
     present = d.lines.select("archive_key").distinct().join(batch.member_status(d.lines), "archive_key", "left")
     if only is not None:
@@ -645,19 +631,30 @@ def _backfill(spark: SparkSession, d: StagedData, only: DataFrame | None, name:
     reason = "not a labelled .zip archive with all eight members"
     unusable = [(r["archive_key"], r["quarter"], reason) for r in archives if not r["usable"]]
     keys = [(r["archive_key"], r["quarter"]) for r in archives if r["usable"]]
-    return process_archives(spark, d, keys, name, unusable=unusable)
+    return process_archives(spark, d, keys, store, unusable=unusable)
 
 
 def backfill_landing_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete, labelled landing archive processed oldest first, each as if alone."""
-    return _backfill(spark, StagedData(spark, data_dir), None, "backfill")
+    return _backfill(spark, StagedData(spark, data_dir), None, TableStore(spark, run_folder(spark, "backfill")))
 
 
-def process_pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restart after a stop: feeds the archives that never finished with Success, oldest first, to the backfill."""
-    d = StagedData(spark, data_dir)
-    pending = resume_pending_archives(spark, data_dir).select("archive_key")
-    return _backfill(spark, d, pending, "resume")
+def _lasting_store(spark: SparkSession, data_dir: str, name: str, root: str | None) -> TableStore:
+    """The store at ``root``; by default one under the session's checkpoint folder that belongs to ``data_dir``."""
+    folder = f"{checkpoint_root(spark).rstrip('/')}/{name}-{md5(data_dir.rstrip('/').encode()).hexdigest()}"
+    return TableStore(spark, root or folder)
+
+
+def process_pending_archives(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Restart after a stop: feeds the landing archives that never finished with Success, oldest first, to the backfill.
+
+    ``store`` is the folder that lasts between runs. It remembers what earlier calls finished, so a further call
+    takes only the rest. Returns all estimates in it.
+    """
+    d, kept = StagedData(spark, data_dir), _lasting_store(spark, data_dir, "archives", store)
+    done = runs.last_status_per_archive(kept.read(deliveries.EVENTS, batch.RUN_EVENT_SCHEMA)).where(F.col("last_status") == runs.SUCCESS)
+    pending = resume_pending_archives(spark, data_dir).select("archive_key").join(done, "archive_key", "left_anti")
+    return _backfill(spark, d, pending, kept)
 
 
 def run_zip_deliveries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -666,9 +663,7 @@ def run_zip_deliveries(spark: SparkSession, data_dir: str, store: str | None = N
     ``store`` is the folder that lasts between runs; by default one under the
     session's checkpoint folder that belongs to ``data_dir``.
     """
-    if store is None:
-        store = f"{checkpoint_root(spark).rstrip('/')}/deliveries-{md5(data_dir.rstrip('/').encode()).hexdigest()}"
-    return deliveries.run_new_deliveries(read_table(spark, data_dir, "archive_files"), TableStore(spark, store))
+    return deliveries.run_new_deliveries(read_table(spark, data_dir, "archive_files"), _lasting_store(spark, data_dir, "deliveries", store))
 
 
 def merge_partial_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
