@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharmalloc.operators import allocation as alloc
-from pharmalloc.operators import analytics, calibration, quality, rivals, runs, summaries
+from pharmalloc.operators import analytics, calibration, forecasts, quality, rivals, runs, summaries
 from pharmalloc.operators.uncertainty import uncertainty_bands as _bands
 from pharmalloc.functions.quarters import quarter_label
 from pharmalloc.operators.upsert import apply_partial_updates
-from pharmalloc.plans import batch, deliveries, estimation, incremental, withdrawal
+from pharmalloc.plans import batch, deliveries, estimation, incremental, rebuild, withdrawal
 from pharmalloc.schemas import ESTIMATE_COLUMNS, SPECS
 from pharmalloc.session import checkpoint_root, run_folder
 from pharmalloc.sinks.commits import TableStore
@@ -466,6 +466,16 @@ def company_sales_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.company_sales_bands(_allocation(d, per_quarter=True), d.current("drugs"), d.current("companies"))
 
 
+def merger_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a merger of two companies would cut competition: their common markets, sales there and the rise in concentration."""
+    return analytics.merger_overlaps(company_category_share(spark, data_dir))
+
+
+def forecast_market_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's revenue to expect in the coming quarter, and how the same forecast did in the last one."""
+    return forecasts.forecast_market_revenue(StagedData(spark, data_dir).current("category_sales"))
+
+
 def own_drug_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rivals of each own drug in each market, those ahead of it, and the strongest one's sales."""
     d = StagedData(spark, data_dir)
@@ -666,6 +676,16 @@ def run_zip_deliveries(spark: SparkSession, data_dir: str, store: str | None = N
     return deliveries.run_new_deliveries(read_table(spark, data_dir, "archive_files"), _lasting_store(spark, data_dir, "deliveries", store))
 
 
+def rebuild_from_deliveries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The estimated sales table after rebuilding all tables from staged, raw and zipped deliveries.
+
+    ``store`` is the folder whose tables are replaced; by default a new one.
+    """
+    d = StagedData(spark, data_dir)
+    target = TableStore(spark, store or run_folder(spark, "rebuilt"))
+    return rebuild.rebuild({n: d.staged(n) for n in SPECS}, d.catalog, d.lines, read_table(spark, data_dir, "archive_files"), target)
+
+
 def merge_partial_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the eight tables after upserting all ZIP deliveries, and the delivery that set it."""
     store = TableStore(spark, run_folder(spark, "merged-deliveries"))
