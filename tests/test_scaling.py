@@ -20,5 +20,32 @@ def test_bands_are_the_exact_statistics_of_their_draws(draws, percentiles):
         assert found == pytest.approx([sample.mean(), *np.quantile(sample, percentiles)], abs=1e-6)
 
 
+def test_rank_decay_losses_hold_one_batch_at_a_time():
+    # Made-up markets of three ranks in two categories, in batches that cut through markets.
+    rows = pd.DataFrame(
+        [(c, m, rank, 1, 2.0, -3.0, 0.7, 5.0, -1.0, 0.5) for c in (1, 2) for m in range(c * 100, c * 100 + 40) for rank in (1, 2, 3)],
+        columns=["category_id", "_m", "rank", "cnt", "n", "sa", "sb", "saa", "sab", "sbb"],
+    )
+    read = []
+
+    def batches():
+        for start in range(0, len(rows), 7):
+            read.append(start)
+            yield rows.iloc[start : start + 7]
+
+    parts = list(calibration._complete_markets(batches()))
+    assert max(len(p) for p in parts) <= 7 + 3 and all(len(p) % 3 == 0 for p in parts)
+    assert pd.concat(parts)["_m"].tolist() == rows["_m"].tolist()
+    alphas = np.array([0.5, 1.0])
+    results = calibration._market_losses(lambda _key: alphas)(batches())
+    read.clear()
+    first = next(results)
+    assert first["category_id"].tolist() == [1, 1] and len(read) < len(rows) / 7
+    every = pd.concat([first, *results])
+    whole, labelled = calibration._losses(rows, alphas)
+    total = every[every["scope"] == "all"]
+    assert total["loss"].to_numpy() == pytest.approx(whole) and set(total["rows"]) == {labelled}
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
