@@ -36,12 +36,26 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 
     Planned as a partial top-1 before the shuffle (``WindowGroupLimit``), so a
     key that holds a large share of the rows is cut to one row per input
-    partition before any data moves.
+    partition before any data moves. Rows that are already dealt by ``keys``, or by some of
+    them, are sorted where they lie.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
 
+def dealt_for_upsert(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fact rows, dealt over the tasks before they are sorted by key.
+
+    Few fact rows repeat a key, so sorting each file's rows first would cost a task the memory of its whole file
+    and save nothing. Rankings and own sales are dealt by drug: its rows are bounded by countries and quarters,
+    and lookups by drug then need no further shuffle. Tables with a single key column repeat it
+    with every delivery; they stay as they are.
+    """
+    if len(keys) == 1:
+        return rows
+    return rows.repartition("drug_id") if "drug_id" in keys else rows.repartition(*keys)
+
+
 def current_rows(staged: DataFrame, catalog: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert every staged row by ``keys``: the last delivered row per key wins whole.
 
@@ -50,7 +64,7 @@ def current_rows(staged: DataFrame, catalog: DataFrame, keys: Sequence[str]) ->
     """
     cols = staged.columns
     valid = staged.where(_not_null(keys))
-    ordered = with_delivery_time(valid, catalog)
+    ordered = dealt_for_upsert(with_delivery_time(valid, catalog), keys)
     return last_per_key(ordered, keys, delivery_order_desc()).select(*cols)
 
 

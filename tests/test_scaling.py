@@ -49,3 +49,11 @@ def test_rank_decay_losses_hold_one_batch_at_a_time():
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rankings_are_dealt_before_they_are_sorted(spark):
+    rows = spark.createDataFrame([(1, "2024Q1", 5, 1, "a.zip", 1)], "country_id long, quarter string, drug_id long, rank int, batch_id string, row_no long")
+    catalog = spark.createDataFrame([("a.zip", None)], "archive_key string, modified_at timestamp")
+    plan = _plan(current_rows(rows, catalog, ["country_id", "quarter", "drug_id"]))
+    # A plan reads upwards: nothing below the shuffle picks rows, for which it would sort a whole input file.
+    assert "WindowGroupLimit" in plan and "WindowGroupLimit" not in plan[plan.index("Exchange hashpartitioning(drug_id") :]
