@@ -57,3 +57,15 @@ def test_rankings_are_dealt_before_they_are_sorted(spark):
     plan = _plan(current_rows(rows, catalog, ["country_id", "quarter", "drug_id"]))
     # A plan reads upwards: nothing below the shuffle picks rows, for which it would sort a whole input file.
     assert "WindowGroupLimit" in plan and "WindowGroupLimit" not in plan[plan.index("Exchange hashpartitioning(drug_id") :]
+
+
+def test_merger_pairs_add_up_before_the_shuffle(spark):
+    # Two companies meet in the same category of 30 countries.
+    rows = [(country, "2024Q1", 7, company, 0.5, 10.0 * company, 1) for country in range(30) for company in (1, 2)]
+    shares = spark.createDataFrame(
+        rows, "country_id long, quarter string, category_id long, company_id long, market_share double, estimated_sales double, drugs long"
+    )
+    overlaps = analytics.merger_overlaps(shares)
+    assert [tuple(r) for r in overlaps.collect()] == [(1, 2, "2024Q1", 30, 300.0, 600.0, 300.0, 0.5)]
+    plan = _plan(overlaps)
+    assert "Join" not in plan and "Exchange hashpartitioning(quarter" in plan
