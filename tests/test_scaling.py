@@ -59,6 +59,16 @@ def test_rankings_are_dealt_before_they_are_sorted(spark):
     assert "WindowGroupLimit" in plan and "WindowGroupLimit" not in plan[plan.index("Exchange hashpartitioning(drug_id") :]
 
 
+def test_entries_and_exits_read_the_rankings_once(spark):
+    rankings = spark.createDataFrame(
+        [(1, "2023Q4", 7, 1, 1), (1, "2023Q4", 7, 2, 2), (1, "2024Q1", 7, 2, 1), (1, "2024Q1", 7, 3, 2), (1, "2024Q3", 7, 1, 1), (1, "2024Q1", 8, 9, 1)],
+        "country_id long, quarter string, category_id long, drug_id long, rank int",
+    )
+    changes = analytics.market_entries_exits(rankings)
+    assert sorted(tuple(r) for r in changes.collect()) == [(1, 7, "2024Q1", 1, "exit", 1), (1, 7, "2024Q1", 3, "entry", 2)]
+    assert "Join" not in _plan(changes)
+
+
 def test_merger_pairs_add_up_before_the_shuffle(spark):
     # Two companies meet in the same category of 30 countries.
     rows = [(country, "2024Q1", 7, company, 0.5, 10.0 * company, 1) for country in range(30) for company in (1, 2)]
