@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pharmalloc.operators.allocation import allocate_by_rank
-from pharmalloc.operators.upsert import delivery_order_desc, last_per_key, with_delivery_time
+from pharmalloc.operators.upsert import dealt_for_upsert, delivery_order_desc, last_per_key, with_delivery_time
 from pharmalloc.schemas import SPECS
 from pharmalloc.sinks.commits import Change, TableStore
 from pharmalloc.sinks.tables import stored_schema
@@ -78,13 +78,13 @@ class DeliveredFacts:
 
     def _derive(self, change: Change, quarters: set[str], withdrawn: list[str]) -> None:
         out = self.spark.createDataFrame([(k,) for k in withdrawn], WITHDRAWN_SCHEMA)
-        current = {}
         for name in FACTS:
             versions = self.store.read(f"{name}_versions", versions_schema(name), quarters).join(out, "batch_id", "left_anti")
-            rows = last_per_key(versions, SPECS[name].keys, delivery_order_desc())
-            current[name] = rows.select(*stored_schema(name).fieldNames())
-            change.replace_quarters(name, current[name], quarters)
-        estimates = allocate_by_rank(current["drug_rankings"], current["category_sales"].select(*SPECS["category_sales"].names), per_quarter=True)
+            rows = last_per_key(dealt_for_upsert(versions, SPECS[name].keys), SPECS[name].keys, delivery_order_desc())
+            change.replace_quarters(name, rows.select(*stored_schema(name).fieldNames()), quarters)
+        after = change.after()
+        rankings, sales = (after.read(name, stored_schema(name), quarters).select(*SPECS[name].names) for name in FACTS)
+        estimates = allocate_by_rank(rankings, sales, per_quarter=True)
         change.replace_quarters("estimates", estimates.select(*T._parse_datatype_string(ESTIMATE_SCHEMA).fieldNames()), quarters)
         change.commit()
 
