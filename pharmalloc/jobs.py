@@ -491,7 +491,9 @@ def own_drug_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def anchored_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates that keep to the own company's actual sales and split only the rest of each market."""
     d = StagedData(spark, data_dir)
-    return alloc.anchored_estimates(_allocation(d, per_quarter=True), d.current("sales_our_company"))
+    own = d.current("sales_our_company")
+    rankings = alloc.with_actual_sales(d.current("drug_rankings"), own)
+    return alloc.anchored_estimates(alloc.allocate_by_rank(rankings, d.current("category_sales"), per_quarter=True), own)
 
 
 def estimate_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

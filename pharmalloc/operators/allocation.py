@@ -136,25 +136,33 @@ def reconcile_allocation(allocation: DataFrame) -> DataFrame:
     ).select(*MARKET, "total_revenue", "allocated", "ratio", "ranked_drugs")
 
 
+def with_actual_sales(rankings: DataFrame, own_sales: DataFrame) -> DataFrame:
+    """Adds the own company's revenue for each ranked drug as ``actual_revenue``, NULL where unknown."""
+    if "actual_revenue" in rankings.columns:
+        return rankings
+    actual = own_sales.where("revenue IS NOT NULL").select("country_id", "quarter", "drug_id", F.col("revenue").alias("actual_revenue"))
+    return rankings.join(actual, ["country_id", "quarter", "drug_id"], "left")
+
+
 def anchored_estimates(allocation: DataFrame, own_sales: DataFrame) -> DataFrame:
     """Own drugs with their actual revenue, and the rest of each market's revenue split over the other drugs by rank.
 
     Where the own revenues exceed the market's, it is ``overdrawn`` and nothing is left for the others.
-    Own sales without a ranking in that market don't count.
+    Own sales without a ranking in that market don't count. An allocation whose rankings have
+    their actual sales from the start need not be shuffled by drug and back.
     """
-    actual = own_sales.where("revenue IS NOT NULL").select("country_id", "quarter", "drug_id", F.col("revenue").alias("_actual"))
-    rows = allocation.join(actual, ["country_id", "quarter", "drug_id"], "left")
+    rows = with_actual_sales(allocation, own_sales)
     # A market has several hundred drugs at most.
     market = Window.partitionBy(*MARKET)
-    known, weight = F.col("_actual").isNotNull(), inverse_rank_weight("rank")
+    known, weight = F.col("actual_revenue").isNotNull(), inverse_rank_weight("rank")
     rows = rows.withColumns(
-        {"_known": F.sum("_actual").over(market), "_weights": F.sum(F.when(~known, weight)).over(market)}
+        {"_known": F.sum("actual_revenue").over(market), "_weights": F.sum(F.when(~known, weight)).over(market)}
     ).withColumn("overdrawn", F.coalesce(F.col("_known") > F.col("total_revenue"), F.lit(False)))
     left = F.when(F.col("overdrawn"), 0.0).otherwise((F.col("total_revenue") - F.coalesce("_known", F.lit(0))).cast("double"))
     return rows.select(
         *MARKET, "drug_id", "rank",
         F.when(known, "actual").otherwise("estimated").alias("source"),
-        F.when(known, F.col("_actual").cast("double")).otherwise(left * (weight / F.col("_weights"))).alias("estimate"),
+        F.when(known, F.col("actual_revenue").cast("double")).otherwise(left * (weight / F.col("_weights"))).alias("estimate"),
         F.col("estimate").alias("rank_estimate"),
         "overdrawn",
     )
