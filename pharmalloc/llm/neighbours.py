@@ -32,7 +32,6 @@ from pharmalloc.session import run_folder
 
 BANDS, BAND_BINS = 25, 6
 BINS = BANDS * BAND_BINS
-STARS = 3
 # Most documents and shingles, on average, in one part of a bucket whose pairs are all compared.
 PART_SETS, PART_SHINGLES = 500, 500_000
 # Shingles that are compared at once.
@@ -122,19 +121,18 @@ def similar(pairs: pa.StructArray, size: int, percent: int) -> list:
 
 
 def stars(bands: DataFrame) -> DataFrame:
-    """Candidate links (a, b): each bucket's members with its centres. ``bands`` has id and band.
+    """Candidate links (a, b): each bucket's members with its centre. ``bands`` has id and band.
 
-    The first centre is the member whose buckets hold most documents; the others
-    are drawn by hashes, so that a document meets different ones in its buckets.
+    The centre is the member whose buckets hold most documents. The buckets of a group mostly
+    have the same one, so a document meets few centres, however large its group is.
     """
     crowd = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = bands.join(crowd, "band")
     weight = shared.groupBy("id").agg(F.sum("n").alias("weight"))
     weighed = shared.join(weight, "id")
-    orders = [F.struct("weight", F.bitwise_not("id").alias("id"))]
-    orders += [F.struct(F.xxhash64("id", "band", F.lit(s)).alias("weight"), F.bitwise_not("id").alias("id")) for s in range(1, STARS)]
-    centres = weighed.groupBy("band").agg(F.array(*[F.bitwise_not(F.max(o)["id"]) for o in orders]).alias("centres"))
-    links = shared.join(centres, "band").select("id", F.explode(F.array_distinct("centres")).alias("centre")).where("id != centre")
+    heaviest = F.max(F.struct("weight", F.bitwise_not("id").alias("id")))
+    centres = weighed.groupBy("band").agg(F.bitwise_not(heaviest["id"]).alias("centre"))
+    links = shared.join(centres, "band").where("id != centre")
     return links.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
 

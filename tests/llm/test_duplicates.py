@@ -94,6 +94,12 @@ def test_near_copies(docs):
     assert neighbours.find_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_meet_few_centres(spark):
+    """Made-up group whose documents share every bucket: each has one candidate link, not some for every bucket."""
+    bands = spark.range(200).select("id", F.explode(F.sequence(F.lit(1), F.lit(25))).alias("band"))
+    assert sorted(map(tuple, neighbours.stars(bands).collect())) == [(0, i) for i in range(1, 200)]
+
+
 def test_near_copies_in_a_large_family(spark, monkeypatch):
     """Made-up family of one template: pairs are similar, but not to the other members."""
     monkeypatch.setattr(neighbours, "PART_SETS", 60)
