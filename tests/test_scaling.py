@@ -20,6 +20,20 @@ def test_bands_are_the_exact_statistics_of_their_draws(draws, percentiles):
         assert found == pytest.approx([sample.mean(), *np.quantile(sample, percentiles)], abs=1e-6)
 
 
+def test_known_rows_are_not_sampled_again(spark):
+    rows = [(1, 100.0), (2, 50.0), (3, 0.0), (4, None)]
+    before = uncertainty.uncertainty_bands(spark.createDataFrame(rows, "id long, estimate double"), "estimate", ["id"])
+    later = spark.createDataFrame([(1, 30.0), (2, None), (3, 7.0), (4, 8.0), (5, 9.0)], "id long, estimate double")
+    want = {r.id: r[1:] for r in uncertainty.uncertainty_bands(later, "estimate", ["id"]).collect()}
+    got = {r.id: r[1:] for r in uncertainty.updated_bands(later, "estimate", ["id"], before).collect()}
+    assert want.keys() == got.keys() and all(got[i] == pytest.approx(want[i]) for i in (1, 3, 4, 5))
+    assert got[2] == want[2] == (None,) * 4
+    # A made-up band shows whether it was used again.
+    known = spark.createDataFrame([(1, 10.0, 1.0, 2.0, 3.0)], "id long, estimate double, mean_sales double, min_sales double, max_sales double")
+    got = {r.id: r[1:] for r in uncertainty.updated_bands(later, "estimate", ["id"], known).collect()}
+    assert got[1] == pytest.approx((30.0, 3.0, 6.0, 9.0)) and got[5] == pytest.approx(want[5])
+
+
 def test_rank_decay_losses_hold_one_batch_at_a_time():
     # Made-up markets of three ranks in two categories, in batches that cut through markets.
     rows = pd.DataFrame(
