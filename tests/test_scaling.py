@@ -93,3 +93,16 @@ def test_merger_pairs_add_up_before_the_shuffle(spark):
     assert [tuple(r) for r in overlaps.collect()] == [(1, 2, "2024Q1", 30, 300.0, 600.0, 300.0, 0.5)]
     plan = _plan(overlaps)
     assert "Join" not in plan and "Exchange hashpartitioning(quarter" in plan
+
+
+def test_share_changes_work_out_the_sales_once(spark):
+    rows = [
+        (1, 9, "2023Q4", 0.2), (1, 9, "2024Q1", 0.5), (1, 9, "2024Q3", 0.4), (1, 9, "spring", 0.1), (1, 9, "summer", 0.3),
+        (2, 9, "2023Q4", None), (2, 9, "2024Q1", 0.5), (1, 8, "2024Q2", 1.0), (None, 9, "2024Q1", 0.3),
+    ]
+    sales = spark.createDataFrame(rows, "company_id long, country_id long, quarter string, country_share double")
+    changes = analytics.company_share_change(sales)
+    found = {tuple(r)[:3]: tuple(r)[4:] for r in changes.collect()}
+    assert found.pop((1, 9, "2024Q1")) == pytest.approx((0.2, 0.3))
+    assert len(found) == 7 and set(found.values()) == {(None, None)}
+    assert "Join" not in _plan(changes)
