@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pharmalloc.session import dealt
+
 ORDER_COLUMNS = ("modified_at", "batch_id", "row_no")
 
 
@@ -53,7 +55,7 @@ def dealt_for_upsert(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     if len(keys) == 1:
         return rows
-    return rows.repartition("drug_id") if "drug_id" in keys else rows.repartition(*keys)
+    return dealt(rows, "drug_id") if "drug_id" in keys else dealt(rows, *keys)
 
 
 def current_rows(staged: DataFrame, catalog: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,11 +63,17 @@ def current_rows(staged: DataFrame, catalog: DataFrame, keys: Sequence[str]) ->
 
     All columns of the winning row are taken as they are, nulls included. Rows
     with a null key column cannot be keyed and are rejected.
+
+    Archive keys are long, and most archives have a delivery time of their own. Only where
+    it is missing or shared does the archive's key take part in the order.
     """
     cols = staged.columns
     valid = staged.where(_not_null(keys))
-    ordered = dealt_for_upsert(with_delivery_time(valid, catalog), keys)
-    return last_per_key(ordered, keys, delivery_order_desc()).select(*cols)
+    alone = F.count(F.lit(1)).over(Window.partitionBy("modified_at")) == 1
+    times = catalog.select(F.col("archive_key").alias("batch_id"), "modified_at", (alone & F.col("modified_at").isNotNull()).alias("_alone"))
+    timed = valid.join(times, "batch_id", "left").withColumn("_archive", F.when(~F.coalesce("_alone", F.lit(False)), F.col("batch_id")))
+    order = [F.col(c).desc_nulls_last() for c in ("modified_at", "_archive", "row_no")]
+    return last_per_key(dealt_for_upsert(timed.drop("_alone"), keys), keys, order).select(*cols)
 
 
 def _not_null(keys: Sequence[str]) -> Column:

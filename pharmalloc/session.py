@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins by their
 # measured size, splits skewed shuffle partitions and coalesces small ones.
@@ -59,6 +59,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows with equal ``keys`` in one partition, in as many partitions as shuffles are set to have.
+
+    Adaptive execution joins small partitions by their compressed size. Sorted fact rows take
+    fifteen times as much memory, so tables that tasks sort are dealt to a fixed number of partitions.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def run_concurrently(tasks, workers: int = 4) -> list:
     """Runs independent Spark actions from a few driver threads; returns their results in order.
 

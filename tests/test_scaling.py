@@ -1,8 +1,11 @@
 """Steps whose memory or shuffles must not outgrow their tables."""
 
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pharmalloc.operators import analytics, calibration, uncertainty
 from pharmalloc.operators.upsert import current_rows
@@ -73,6 +76,26 @@ def test_rankings_are_dealt_before_they_are_sorted(spark):
     assert "WindowGroupLimit" in plan and "WindowGroupLimit" not in plan[plan.index("Exchange hashpartitioning(drug_id") :]
 
 
+def test_sorted_fact_rows_keep_their_number_of_partitions(spark):
+    """Joined by their compressed size, partitions would hold many times as much memory."""
+    catalog = spark.createDataFrame([("a.zip", None)], "archive_key string, modified_at timestamp")
+    staged = "country_id long, quarter string, category_id long, drug_id long, rank int, total_revenue double, batch_id string, row_no long"
+    rows = spark.createDataFrame([(1, "2024Q1", 7, 5, 1, 9.0, "a.zip", 1)], staged)
+    rankings = current_rows(rows.drop("total_revenue"), catalog, ["country_id", "quarter", "drug_id"])
+    sales = current_rows(rows.drop("drug_id", "rank"), catalog, ["country_id", "quarter", "category_id"])
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rankings.select(F.spark_partition_id()).rdd.getNumPartitions() == parts
+    assert sales.select(F.spark_partition_id()).rdd.getNumPartitions() == parts
+
+
+def test_archives_of_the_same_time_apply_in_the_order_of_their_keys(spark):
+    time = datetime(2024, 1, 1)
+    catalog = spark.createDataFrame([("a", time), ("b", time), ("c", datetime(2024, 2, 1)), ("d", None)], "archive_key string, modified_at timestamp")
+    staged = [(1, "b", 1), (1, "a", 9), (2, "c", 1), (2, "b", 5), (2, "x", 7), (3, "d", 8), (3, "x", 1), (3, "x", 2), (4, "c", 1), (4, "c", 3), (5, "d", 1), (5, "a", 1)]
+    rows = spark.createDataFrame(staged, "drug_id long, batch_id string, row_no long")
+    assert sorted(map(tuple, current_rows(rows, catalog, ["drug_id"]).collect())) == [(1, "b", 1), (2, "c", 1), (3, "x", 2), (4, "c", 3), (5, "a", 1)]
+
+
 def test_entries_and_exits_read_the_rankings_once(spark):
     rankings = spark.createDataFrame(
         [(1, "2023Q4", 7, 1, 1), (1, "2023Q4", 7, 2, 2), (1, "2024Q1", 7, 2, 1), (1, "2024Q1", 7, 3, 2), (1, "2024Q3", 7, 1, 1), (1, "2024Q1", 8, 9, 1)],
