@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pharmalloc.session import dealt
+
 MARKET = ["country_id", "quarter", "category_id"]
 
 
@@ -60,6 +62,8 @@ def allocate_by_rank(
     Returns the ranking columns plus ``total_revenue``, ``weight``, ``share`` and
     ``estimate`` (all double except the inputs).
     """
+    if per_quarter:
+        rankings = dealt(rankings, *scope, *MARKET)
     return split_revenue(rankings_with_sales(rankings, sales, scope), per_quarter, scope)
 
 

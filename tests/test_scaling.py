@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pharmalloc.operators import analytics, calibration, uncertainty
+from pharmalloc.operators.allocation import allocate_by_rank
 from pharmalloc.operators.upsert import current_rows
 
 
@@ -85,7 +86,8 @@ def test_sorted_fact_rows_keep_their_number_of_partitions(spark):
     sales = current_rows(rows.drop("drug_id", "rank"), catalog, ["country_id", "quarter", "category_id"])
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert rankings.select(F.spark_partition_id()).rdd.getNumPartitions() == parts
-    assert sales.select(F.spark_partition_id()).rdd.getNumPartitions() == parts
+    allocation = allocate_by_rank(rankings, sales, per_quarter=True)
+    assert allocation.rdd.getNumPartitions() == parts and allocation.first().estimate == 9.0
 
 
 def test_archives_of_the_same_time_apply_in_the_order_of_their_keys(spark):
