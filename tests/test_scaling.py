@@ -89,6 +89,7 @@ def test_sorted_fact_rows_keep_their_number_of_partitions(spark):
     assert rankings.select(F.spark_partition_id()).rdd.getNumPartitions() == parts
     allocation = allocate_by_rank(rankings, sales, per_quarter=True)
     assert allocation.rdd.getNumPartitions() == parts and allocation.first().estimate == 9.0
+    assert analytics.estimate_change_drivers(allocation).rdd.getNumPartitions() == parts
     own = spark.createDataFrame([(5, 1, "2024Q1", 18.0)], "drug_id long, country_id long, quarter string, revenue double")
     compared = calibration.own_sales_vs_estimate(own, allocation)
     assert compared.first().ratio == 0.5 and f"hashpartitioning(drug_id, country_id, quarter, {parts}), REPARTITION_BY_NUM" in re.sub(r"#\d+L?", "", _plan(compared))
