@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 SLICE_BYTES = 1 << 20
+# The part of a batch that is turned into Python objects and sent back at once.
+PART_BYTES = 4 << 20
 _shipped: set[str] = set()
 
 _rng = np.random.default_rng(20240229)
@@ -75,6 +77,12 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         row = end
 
 
+def parts(batch: pa.RecordBatch, limit: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in equal runs of rows of about ``limit`` bytes, without copying them."""
+    step = max(1, batch.num_rows * limit // max(batch.nbytes, 1))
+    return (batch.slice(row, step) for row in range(0, batch.num_rows, step))
+
+
 @dataclass
 class Words:
     """The words of a run of texts: byte ranges, the row each lies in, and a 64-bit hash of each."""
@@ -154,7 +162,7 @@ def add_columns(
     compute: Callable[[pa.Array], Sequence],
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """``df`` with columns that ``compute`` derives from the text column, batch by batch.
+    """``df`` with columns that ``compute`` derives from the text column, a few megabytes at a time.
 
     ``keep`` names the columns to return besides (all by default). A column of
     ``df`` named like a new one is replaced.
@@ -162,14 +170,15 @@ def add_columns(
     ship_code(df.sparkSession)
     new = {f.name for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c not in new]
-    source = "_source_text"
-    rows = df.select(*[df[c] for c in kept], df[text].alias(source))
+    # A text that is kept anyway is sent once.
+    place = kept.index(text) if text in kept else len(kept)
+    rows = df.select(*[df[c] for c in kept], *([] if text in kept else [df[text].alias("_source_text")]))
     schema = T.StructType([df.schema[c] for c in kept] + list(fields))
     arrow = to_arrow_schema(schema)
 
     def run(batches):
-        for batch in batches:
-            made = compute(batch.column(len(kept)))
+        for batch in (part for whole in batches for part in parts(whole)):
+            made = compute(batch.column(place))
             columns = [batch.column(i) for i in range(len(kept))]
             columns += [pa.array(v, arrow.field(len(kept) + i).type) for i, v in enumerate(made)]
             yield pa.RecordBatch.from_arrays(columns, names=arrow.names)

@@ -20,7 +20,9 @@ from collections.abc import Iterable, Iterator, Mapping
 from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,7 +98,18 @@ def merged(rows: Iterable[tuple]) -> dict[bytes, list]:
 
 
 def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*[column.to_pylist() for column in batch.columns])
+    """The rows of a batch, of which a few megabytes at a time become Python objects."""
+    for part in arrays.parts(batch):
+        yield from zip(*[column.to_pylist() for column in part.columns])
+
+
+def split_repeated(batch: pa.RecordBatch, key: int) -> tuple[Iterator[pa.RecordBatch], pa.RecordBatch]:
+    """The rows whose key occurs once in the batch, part by part, and the others."""
+    _, place, count = np.unique(batch.column(key).to_numpy(), return_inverse=True, return_counts=True)
+    once = pa.array(count[place] == 1)
+    marked = pa.RecordBatch.from_arrays([*batch.columns, once], names=[*map(str, range(batch.num_columns)), "once"])
+    alone = (part.filter(part.column("once")).select(marked.schema.names[:-1]) for part in arrays.parts(marked))
+    return alone, batch.filter(pc.invert(once))
 
 
 def build_index(df: DataFrame, text: str = "text", key: str = "doc_id", capacity: int = BUCKET_BYTES) -> tuple[DataFrame, DataFrame]:
@@ -130,7 +143,10 @@ def build_index(df: DataFrame, text: str = "text", key: str = "doc_id", capacity
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch_of(((t, *entry) for t, entry in merged(rows_of(batch)).items()), sent)
+            alone, repeated = split_repeated(batch, 2)
+            for part in alone:
+                yield pa.RecordBatch.from_arrays(part.columns, names=sent.names)
+            yield batch_of(((t, *entry) for t, entry in merged(rows_of(repeated)).items()), sent)
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chains = groupby((row for batch in batches for row in rows_of(batch)), itemgetter(2))

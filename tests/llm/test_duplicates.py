@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import corpus_pipeline
 from pharmalloc.llm import arrays, bpe, copies, neighbours, packing, passages, suffixes
@@ -66,6 +67,21 @@ def test_each_bucket_owns_one_range_of_keys_and_one_file(docs):
     assert index.select("bucket", F.input_file_name()).distinct().count() == len(ranges)
 
 
+def test_texts_are_handled_a_few_megabytes_at_a_time(spark):
+    rows = spark.range(0, 40, 1, 1).selectExpr("id as doc_id", "if(id % 9 = 0, null, repeat(cast(id as string), 500000)) as text")
+    size = T.StructField("most", T.LongType())
+    got = arrays.add_columns(rows, "text", [size], lambda texts: [[texts.nbytes] * len(texts)]).collect()
+    assert [r.doc_id for r in got] == list(range(40)) and max(r.most for r in got) < 2 * arrays.PART_BYTES
+    assert all(r.text == (None if r.doc_id % 9 == 0 else str(r.doc_id) * 500000) for r in got)
+
+
+def test_only_repeated_texts_are_merged():
+    batch = pa.RecordBatch.from_pydict({"text": [b"a", b"b", b"a", b"c"], "key": [1, 2, 1, 3]})
+    alone, repeated = copies.split_repeated(batch, 1)
+    assert [r for part in alone for r in copies.rows_of(part)] == [(b"b", 2), (b"c", 3)]
+    assert list(copies.rows_of(repeated)) == [(b"a", 1), (b"a", 1)]
+
+
 def test_copies_with_repeated_keys(spark):
     rows = [(1, "a"), (2, "a"), (2, "b"), (3, "c"), (3, "c"), (4, "d")]
     got = copies.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
