@@ -10,9 +10,11 @@ whose lengths are powers of two, so no sequence needs padding.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,18 +33,34 @@ VECTOR = 256
 DIMENSIONS, BITS = 3, 10
 
 
+# Between a run of white space and other text, the last white space belongs to what follows.
+BLANKS = re.compile(rf"[{bpe.SPACE}]{{2,}}")
+BLANK = [c for c in map(chr, range(0x3001)) if re.match(f"[{bpe.SPACE}]", c)]
+# The split pattern without its look ahead at the end of such runs, which makes all matching slow.
+PRETOKEN = bpe.PRETOKEN.pattern.replace(rf"[{bpe.SPACE}]+(?![^{bpe.SPACE}])|", "")
+
+
 @cache
 def native(source: str) -> tiktoken.Encoding:
-    """A compiled encoder with the same merges, for texts of ordinary length."""
+    """A compiled encoder with the same merges, for texts of ordinary length that are cut within runs of white space."""
     v = bpe.loaded(source)
     ranks = {raw: i for i, raw in enumerate(v.bytes_of) if i not in v.special.values()}
-    return tiktoken.Encoding("packing", pat_str=bpe.PRETOKEN.pattern, mergeable_ranks=ranks, special_tokens=v.special)
+    return tiktoken.Encoding("packing", pat_str=PRETOKEN, mergeable_ranks=ranks, special_tokens=v.special)
+
+
+def has_blanks(text: str) -> bool:
+    """Whether ``BLANKS`` matches anywhere, found faster."""
+    held = [c for c in BLANK if c in text]
+    return any(a + b in text for a in held for b in held)
 
 
 def token_ids(text: str, source: str) -> np.ndarray:
-    if len(text) > bpe.CHUNK:
+    cuts = [m.end() - 1 for m in BLANKS.finditer(text) if m.end() < len(text)] if len(text) <= bpe.CHUNK and has_blanks(text) else []
+    # White space before a special token is not cut.
+    if len(text) > bpe.CHUNK or (cuts and any(t in text for t in bpe.loaded(source).special)):
         return np.frombuffer(bpe.loaded(source).encode(text), "<u4")
-    return native(source).encode_to_numpy(text, allowed_special="all")
+    pieces = [native(source).encode_to_numpy(text[a:b], allowed_special="all") for a, b in pairwise([0, *cuts, len(text)])]
+    return np.concatenate(pieces) if cuts else pieces[0]
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from pharmalloc.llm import bpe
+from pharmalloc.llm import bpe, packing
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +36,12 @@ def test_words_merged_together_equal_words_merged_alone():
     together = encoder.merge_all(words)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in together] == [encoder.merge(w) for w in words]
     assert encoder.merge_all([]) == []
+
+
+def test_compiled_encoder_equals_the_library(library):
+    source = bpe.tokenizer_source()
+    assert all(packing.has_blanks(t) == bool(packing.BLANKS.search(t)) for t in [*odd_texts(), "a　 b", "\xa0 ", "a\u3000b"])
+    for text in odd_texts() + ["a  <|endoftext|>  b", "a \n\n<|endoftext|>\n\n b", "a　　b \xa0 c"]:
+        assert packing.token_ids(text, source).tolist() == library.encode(text, add_special_tokens=False).ids
+    # Looking ahead makes the compiled matching slow.
+    assert "(?" not in packing.PRETOKEN
